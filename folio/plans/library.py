@@ -262,3 +262,24 @@ def author_corpus_report(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _pages(spark, data_dir)
     freq = corpus_frequency(pages, first_n=5)
     return ops.report_sections(freq, corpus_names(pages), lexicon(spark, data_dir), extended=True)
+
+
+# DuckDB statements over the tables by name, stating what the jobs above return.
+
+CRAWL_LATEST_PAGES_SQL = """
+SELECT w.url, w.page_id, w.fetched_at, w.html, c.n_fetches FROM (
+  SELECT url, page_id, fetched_at, html, row_number() OVER (
+    PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM crawled_pages WHERE status = 200 AND html IS NOT NULL) w
+JOIN (SELECT url, count(*) AS n_fetches FROM crawled_pages GROUP BY url) c USING (url)
+WHERE rn = 1
+"""
+
+CRAWL_FETCH_QUARANTINE_SQL = """
+SELECT page_id, url, status, CASE WHEN status <> 200 THEN 'http_error' ELSE 'empty_body' END AS reason
+FROM crawled_pages WHERE status <> 200 OR html IS NULL
+"""
+
+NOUN_LEXICON_SQL = """
+SELECT DISTINCT split_part(name, '.', 1) AS word FROM noun_synsets WHERE pos = 'n'
+"""
