@@ -21,18 +21,21 @@ def scan_ragged_csv(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .select("file_name", "line_no", "cells", F.size("cells").cast("int").alias("n_cells"))
 
 
-def _rating_cells(cells: Column) -> Column:
-    """The rating cells: the 3rd, 5th, ... cell (1-based), trimmed."""
-    idx = F.sequence(F.lit(1), F.floor((F.size(cells) - 1) / 2).cast("int"))
-    pairs = F.when(F.size(cells) >= 3, idx).otherwise(F.array().cast("array<int>"))
-    return F.transform(pairs, lambda i: T.strip_white_space(F.element_at(cells, 2 * i + 1)))
+def _titles(cells: Column) -> Column:
+    """The title cells: the 2nd, 4th, ... cell."""
+    return F.filter(cells, lambda c, i: (i % 2) == 1)
+
+
+def _ratings(cells: Column) -> Column:
+    """The rating cells: the 3rd, 5th, ... cell, trimmed."""
+    return F.transform(F.filter(cells, lambda c, i: (i > 0) & ((i % 2) == 0)), T.strip_white_space)
 
 
 def line_problem(cells: str | Column = "cells") -> Column:
     """Why a line cannot be unpivoted: 'missing_rating', 'bad_rating', or null when valid."""
     cells = T.col_of(cells)
     odd = ((F.size(cells) - 1) % 2) == 1
-    bad = F.exists(_rating_cells(cells), lambda r: ~r.rlike(INTEGER))
+    bad = F.exists(_ratings(cells), lambda r: ~r.rlike(INTEGER))
     return F.when(odd, F.lit("missing_rating")).when(bad, F.lit("bad_rating"))
 
 
@@ -40,16 +43,17 @@ def unpivot_pairs(cells: DataFrame) -> DataFrame:
     """One row per (title, rating) pair of every valid line.
 
     Columns: file_name, line_no, pos (1-based pair), person (first cell), title
-    (lower-cased, not trimmed), rating (integer value of the trimmed cell).
+    (lower-cased, not trimmed), rating (integer value of the trimmed cell). Titles and
+    ratings are split off whole and zipped, so a wide line is scanned a fixed number
+    of times, not once per pair.
     """
-    valid = cells.filter(line_problem().isNull() & (F.col("n_cells") >= 3))
-    n_pairs = F.floor((F.col("n_cells") - 1) / 2).cast("int")
-    pairs = F.transform(F.sequence(F.lit(1), n_pairs), lambda i: F.struct(
-        i.alias("pos"),
-        F.lower(F.element_at("cells", 2 * i)).alias("title"),
-        T.strip_white_space(F.element_at("cells", 2 * i + 1)).cast("int").alias("rating")))
-    return valid.select("file_name", "line_no", F.element_at("cells", 1).alias("person"),
-                        F.inline(pairs)).select("file_name", "line_no", "pos", "person", "title", "rating")
+    valid = cells.filter(line_problem().isNull())
+    pairs = F.arrays_zip(F.transform(_titles(F.col("cells")), F.lower).alias("title"),
+                         F.transform(_ratings(F.col("cells")), lambda r: r.cast("int")).alias("rating"))
+    return (valid.select("file_name", "line_no", F.element_at("cells", 1).alias("person"),
+                         F.posexplode(pairs).alias("_p", "_pair"))
+            .select("file_name", "line_no", (F.col("_p") + 1).cast("int").alias("pos"), "person",
+                    F.col("_pair.title").alias("title"), F.col("_pair.rating").alias("rating")))
 
 
 def line_validation(cells: DataFrame) -> DataFrame:
