@@ -10,6 +10,7 @@ step is idempotent. Readers take the greatest committed version.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 from folio.session import cut_lineage
 
 VERSION = "version"
+_VERSION_DIR = re.compile(r"/version=(\d+)/")
 
 
 class KeyedTable:
@@ -36,12 +38,15 @@ class KeyedTable:
             return None
 
     def current_version(self) -> int:
-        """The greatest committed version, 0 when the table is empty or missing."""
+        """The greatest committed version, 0 when the table is empty or missing.
+
+        Found from the file listing alone; no data is read.
+        """
         df = self._all()
         if df is None:
             return 0
-        row = df.select(F.max(VERSION)).first()
-        return int(row[0]) if row and row[0] is not None else 0
+        found = [int(m.group(1)) for f in df.inputFiles() if (m := _VERSION_DIR.search(f))]
+        return max(found, default=0)
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """Rows of ``version`` (default: the latest), without the version column."""
@@ -51,6 +56,11 @@ class KeyedTable:
         v = self.current_version() if version is None else version
         return df.filter(F.col(VERSION) == v).drop(VERSION)
 
+    def read_or_empty(self, schema) -> DataFrame:
+        """The latest rows, or an empty frame of ``schema`` when nothing was committed."""
+        df = self.read()
+        return df if df is not None else self.spark.createDataFrame([], schema)
+
     def commit(self, rows: DataFrame, version: int) -> DataFrame:
         """Write ``rows`` as ``version`` (replacing it if it exists) and return them as stored."""
         staged = cut_lineage(rows)
