@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions import text as T
+from folio.operators import sketches
 from folio.operators import text as ops
 from folio.operators.ranking import by_count, top_k, with_rank
-from folio.session import job_path, read_table
+from folio.session import cut_lineage, job_path, read_table
 from folio.sources import pages as P
+from folio.sources.tables import KeyedTable
 
 # ---------------------------------------------------------------------------
 # Building blocks over DataFrames
@@ -72,8 +74,8 @@ def corpus_words(pages: DataFrame, first_n: int | None = None) -> DataFrame:
             .select("corpus", "link_pos", (F.col("_p") + 1).cast("long").alias("token_pos"), "token"))
 
 
-def corpus_frequency(pages: DataFrame, first_n: int | None = None) -> DataFrame:
-    """Word frequency per corpus: corpus, token, n.
+def weighted_tokens(pages: DataFrame, first_n: int | None = None) -> DataFrame:
+    """Per corpus and linked book, each token with its weight: corpus, token, w.
 
     Each book is counted once, then weighted by how many times the corpus links it,
     so a popular book is never tokenised or shuffled once per link.
@@ -83,8 +85,12 @@ def corpus_frequency(pages: DataFrame, first_n: int | None = None) -> DataFrame:
     toks = book_tokens(pages, books)
     per_book = (toks.select("book_page_id", F.explode("tokens").alias("token"))
                 .groupBy("book_page_id", "token").agg(F.count(F.lit(1)).alias("c")))
-    return (per_book.join(per_link, "book_page_id")
-            .groupBy("corpus", "token").agg(F.sum(F.col("c") * F.col("m")).cast("long").alias("n")))
+    return per_book.join(per_link, "book_page_id").select("corpus", "token", (F.col("c") * F.col("m")).alias("w"))
+
+
+def corpus_frequency(pages: DataFrame, first_n: int | None = None) -> DataFrame:
+    """Word frequency per corpus: corpus, token, n."""
+    return ops.word_frequency(weighted_tokens(pages, first_n), ["corpus"], weight="w")
 
 
 def corpus_names(pages: DataFrame) -> DataFrame:
@@ -264,6 +270,78 @@ def author_corpus_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.report_sections(freq, corpus_names(pages), lexicon(spark, data_dir), extended=True)
 
 
+def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct words per author corpus (HyperLogLog++, about 1% standard error)."""
+    pages = _pages(spark, data_dir)
+    est = sketches.approx_distinct(weighted_tokens(pages), ["corpus"])
+    return (corpus_names(pages).join(est, "corpus", "left")
+            .select("corpus", F.coalesce("distinct_words", F.lit(0.0)).alias("distinct_words")))
+
+
+def approx_top_words(spark: SparkSession, data_dir: str, share: float = 0.01, k: int = 1999) -> DataFrame:
+    """Heavy-hitter words per corpus from bounded Misra-Gries summaries.
+
+    With ``k`` counters the estimates undercount by at most N / (k + 1); a word is
+    returned when its estimate reaches ``share`` minus that bound, so every word with
+    at least ``share`` of the corpus is returned and none below half of it.
+    """
+    pages = _pages(spark, data_dir)
+    weighted = weighted_tokens(pages)
+    totals = weighted.groupBy("corpus").agg(F.sum("w").alias("total"))
+    hits = sketches.heavy_hitters(weighted, "corpus", "token", "w", k)
+    slack = 1.0 / (k + 1)
+    return (hits.join(totals, "corpus")
+            .filter(F.col("c") >= (share - slack) * F.col("total"))
+            .select("corpus", "token", F.col("c").cast("long").alias("n_est")))
+
+
+def author_fingerprints(pages: DataFrame) -> DataFrame:
+    """A hash per corpus of its index fetch and the book fetches its links resolve to.
+
+    A corpus whose hash is unchanged has the same index page and the same books, so
+    its report rows are unchanged too.
+    """
+    corpora = author_corpora(pages).select("corpus", F.col("page_id").alias("index_page_id"))
+    books = corpus_books(pages).groupBy("corpus").agg(
+        F.array_sort(F.collect_list(F.struct("link_pos", "book_page_id"))).alias("books"))
+    return corpora.join(books, "corpus", "left").select(
+        "corpus", F.xxhash64("index_page_id", F.coalesce("books", F.array())).alias("fingerprint"))
+
+
+def refresh_author_report(pages: DataFrame, lex: DataFrame, report_path: str) -> DataFrame:
+    """Bring the stored author report up to date with ``pages``, recomputing changed authors only.
+
+    The report (keyed by corpus, section, rank) and the fingerprints live in two keyed
+    tables under ``report_path``. A run reads version N of both and writes version
+    N + 1; a run stopped half-way is simply repeated and overwrites its own output.
+    """
+    spark = pages.sparkSession
+    report = KeyedTable(spark, f"{report_path}/report", ["corpus", "section", "rank"])
+    prints = KeyedTable(spark, f"{report_path}/fingerprints", ["corpus"])
+    base = prints.current_version()
+    now = cut_lineage(author_fingerprints(pages))
+    if base == 0:
+        changed = now.select("corpus")
+        kept = None
+    else:
+        before = prints.read(base)
+        changed = now.join(before, ["corpus", "fingerprint"], "left_anti").select("corpus")
+        stored_rows = report.read(base)
+        kept = stored_rows.join(now.select("corpus"), "corpus", "left_semi") \
+            .join(changed, "corpus", "left_anti")
+    books = corpus_books(pages).join(changed, "corpus", "left_semi")
+    per_link = books.groupBy("corpus", "book_page_id").agg(F.count(F.lit(1)).alias("m"))
+    toks = book_tokens(pages, books)
+    per_book = (toks.select("book_page_id", F.explode("tokens").alias("token"))
+                .groupBy("book_page_id", "token").agg(F.count(F.lit(1)).alias("c")))
+    weighted = per_book.join(per_link, "book_page_id").select("corpus", "token", (F.col("c") * F.col("m")).alias("w"))
+    fresh = ops.report_sections(ops.word_frequency(weighted, ["corpus"], weight="w"), changed, lex, key_name="token")
+    rows = fresh if kept is None else kept.select(*fresh.columns).unionByName(fresh)
+    out = report.commit(rows, base + 1)
+    prints.commit(now, base + 1)
+    return out
+
+
 # DuckDB statements over the tables by name, stating what the jobs above return.
 
 CRAWL_LATEST_PAGES_SQL = """
