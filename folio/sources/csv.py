@@ -75,15 +75,16 @@ def derive_schema(df: DataFrame) -> Ty.StructType:
     return Ty.StructType([Ty.StructField(f.name, csv_type_of(f.dataType), True) for f in df.schema.fields])
 
 
-# One CSV field: a quoted field (doubled quotes inside) or anything up to the next comma.
-_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
+# One CSV field after its comma: a quoted field (doubled quotes inside) or anything up
+# to the next comma. Every match consumes its comma, so empty fields are never skipped.
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
 _QUOTED = r'^"(?:[^"]++|"")*+"$'
 
 
 def csv_cells(line: str | Column) -> Column:
     """All fields of one RFC 4180 record, none dropped: a leading BOM is removed,
     quoted fields are unquoted with '""' read as '"', unquoted fields are kept exactly."""
-    body = F.regexp_replace(T.col_of(line), "^\ufeff", "")
+    body = F.concat(F.lit(","), F.regexp_replace(T.col_of(line), "^\ufeff", ""))
     raw = F.regexp_extract_all(body, F.lit(_FIELD), 1)
     return F.transform(raw, lambda c: F.when(c.rlike(_QUOTED),
                                              F.replace(F.substring(c, 2, F.length(c) - 2), F.lit('""'), F.lit('"')))
