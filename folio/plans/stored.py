@@ -138,3 +138,36 @@ def paged_corpus_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("corpus", F.lit("noun").alias("section"), "rank", "token", "n")
     return words.unionByName(nouns).select("corpus", "section", F.col("rank").cast("int").alias("rank"),
                                            "token", "n")
+
+
+# DuckDB statements over the tables by name, stating what the jobs above return.
+
+_TEXTS = """(SELECT split_part(path, '/', -2) AS corpus, path, decode(content) AS text
+FROM corpus_files WHERE suffix(path, '.txt'))"""
+
+_WS = r"[\t-\r\x1c-\x20\x{85}\p{Z}]+"
+
+_BODY = r"regexp_extract(text, '(?s)^(?:[^\r\n]*(?:\r\n|\r|\n)){8}(.*)$', 1)"
+
+SCAN_TEXT_CORPUS_SQL = f"SELECT corpus, path, text, CAST(length(text) AS INTEGER) AS n_chars FROM {_TEXTS}"
+
+SKIP_HEADER_LINES_SQL = f"SELECT path, {_BODY} AS body FROM {_TEXTS}"
+
+TOKENIZE_SQL = f"""
+WITH t AS (SELECT path, list_filter(regexp_split_to_array(text, '{_WS}'), lambda x: x <> '') AS toks FROM {_TEXTS})
+SELECT path, CAST(generate_subscripts(toks, 1) AS BIGINT) AS token_pos, unnest(toks) AS token FROM t
+"""
+
+DROP_TOKENS_CONTAINING_SQL = f"SELECT * FROM ({TOKENIZE_SQL}) WHERE NOT contains(token, '=')"
+
+DOC_WORD_COUNT_SQL = f"""
+SELECT corpus, path, CAST(len(list_filter(regexp_split_to_array({_BODY}, '{_WS}'),
+                                         lambda x: x <> '' AND NOT contains(x, '='))) AS BIGINT) AS n_words
+FROM {_TEXTS}
+"""
+
+SCAN_PAGED_DOCUMENTS_SQL = """
+WITH p AS (SELECT split_part(path, '/', -2) AS corpus, path, string_split(decode(content), chr(12)) AS pages
+           FROM corpus_files WHERE suffix(path, '.pages'))
+SELECT corpus, path, CAST(generate_subscripts(pages, 1) AS INTEGER) AS page_no, unnest(pages) AS text FROM p
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from folio.plans import films, library, snapshot
+from folio.plans import films, library, snapshot, stored
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -37,6 +37,12 @@ CASES = {
     "crawl_latest_pages": (library.crawl_latest_pages, library.CRAWL_LATEST_PAGES_SQL),
     "crawl_fetch_quarantine": (library.crawl_fetch_quarantine, library.CRAWL_FETCH_QUARANTINE_SQL),
     "noun_lexicon": (library.noun_lexicon, library.NOUN_LEXICON_SQL),
+    "scan_text_corpus": (stored.scan_text_corpus, stored.SCAN_TEXT_CORPUS_SQL),
+    "skip_header_lines": (stored.skip_header_lines, stored.SKIP_HEADER_LINES_SQL),
+    "tokenize": (stored.tokenize, stored.TOKENIZE_SQL),
+    "drop_tokens_containing": (stored.drop_tokens_containing, stored.DROP_TOKENS_CONTAINING_SQL),
+    "doc_word_count": (stored.doc_word_count, stored.DOC_WORD_COUNT_SQL),
+    "scan_paged_documents": (stored.scan_paged_documents, stored.SCAN_PAGED_DOCUMENTS_SQL),
 }
 
 
