@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from folio.functions import text as T
 from folio.operators.common import broadcast_if_small
 from folio.operators.ranking import by_count, top_k, with_rank
+from folio.session import cut_lineage
 
 # Letter profiles of the two languages told apart: their six most frequent letters in order.
 LANGUAGE_PROFILES = (("Polish", "iaeozn"), ("English", "etaoin"))
@@ -106,8 +107,10 @@ def report_sections(freq: DataFrame, corpora: DataFrame, lexicon: DataFrame | No
 
     Sections: total (rank 0, present for every corpus), word (top words), noun (top
     lexicon words) and, when ``extended``, bucket (ranks 1-4 in bucket order), letter
-    (all characters ranked) and language (rank 0, n null).
+    (all characters ranked) and language (rank 0, n null). The frequency table is
+    materialised once in the checkpoint folder; every section reads that copy.
     """
+    freq = cut_lineage(freq)
     totals = (corpora.select(by).distinct()
               .join(total_words(freq, [by]), by, "left")
               .select(by, F.lit("total").alias("section"), F.lit(0).alias("rank"),

@@ -41,10 +41,15 @@ def corpus_links(pages: DataFrame, first_n: int | None = None) -> DataFrame:
 
 
 def corpus_books(pages: DataFrame, first_n: int | None = None) -> DataFrame:
-    """Each corpus link resolved to its book fetch: corpus, link_pos, book_page_id."""
+    """Each corpus link resolved to its book fetch: corpus, link_pos, book_page_id.
+
+    The link table (one small row per link) is materialised, so index pages are parsed
+    once even though the table both selects the books and weights their counts.
+    """
     latest = P.latest_fetch_ids(pages).select(F.col("url").alias("link"),
                                               F.col("page_id").alias("book_page_id"))
-    return corpus_links(pages, first_n).join(latest, "link").select("corpus", "link_pos", "book_page_id")
+    books = corpus_links(pages, first_n).join(latest, "link").select("corpus", "link_pos", "book_page_id")
+    return cut_lineage(books)
 
 
 def clean_fragments(fragments) -> "F.Column":
