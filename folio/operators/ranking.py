@@ -32,3 +32,28 @@ def top_k(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], k: in
 def by_count(count_col: str = "n", key_col: str = "token") -> list[Column]:
     """The report order: count descending, then key ascending by code point."""
     return [F.col(count_col).desc(), F.col(key_col).asc()]
+
+
+def rank_spread(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], rank_col: str = "rank",
+                partitions: int | None = None) -> DataFrame:
+    """Like ``with_rank``, without gathering any group in one task.
+
+    Rows are range-partitioned on (by, order): Spark samples the keys, so one huge group
+    spreads over many partitions, each holding a contiguous run of it. Every (partition,
+    group) piece is numbered locally, and its offset is the size of the same group's
+    pieces in earlier partitions. ``order`` must be a total order within a group.
+    """
+    from folio.session import cut_lineage
+
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(b) for b in by] + _order(order)
+    pieces = cut_lineage(df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()))
+    local = pieces.withColumn("_local", F.row_number().over(
+        Window.partitionBy("_pid", *by).orderBy(*_order(order))))
+    sizes = pieces.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", *by, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    return (local.join(offsets, ["_pid", *by])
+            .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int"))
+            .drop("_pid", "_local", "_offset"))

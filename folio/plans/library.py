@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from folio.functions import text as T
 from folio.operators import sketches
 from folio.operators import text as ops
-from folio.operators.ranking import by_count, top_k, with_rank
+from folio.operators.ranking import by_count, rank_spread, top_k, with_rank
 from folio.session import cut_lineage, job_path, read_table
 from folio.sources import pages as P
 from folio.sources.tables import KeyedTable
@@ -205,8 +205,12 @@ def word_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each corpus's whole frequency table ranked from most to least frequent."""
-    ranked = with_rank(corpus_frequency(_pages(spark, data_dir)), ["corpus"], by_count())
+    """Each corpus's whole frequency table ranked from most to least frequent.
+
+    A vocabulary grows with its corpus, so the ranking is spread over range partitions
+    instead of sorting one corpus in one task.
+    """
+    ranked = rank_spread(corpus_frequency(_pages(spark, data_dir)), ["corpus"], by_count())
     return ranked.select("corpus", F.col("rank").cast("int").alias("rank"), "token", "n")
 
 

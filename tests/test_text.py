@@ -107,3 +107,16 @@ def test_assemble_in_order(spark):
 
 def test_directory_of(spark):
     assert _one(spark, ["file:/data/corpora/sk_1/a.txt"], T.directory_of(F.col("s"))) == ["sk_1"]
+
+
+def test_rank_spread_equals_window_rank(spark):
+    import random
+    from folio.operators.ranking import rank_spread, with_rank
+    rnd = random.Random(4)
+    rows = [("hot", f"w{i}", rnd.randint(1, 40)) for i in range(3000)]
+    rows += [(f"c{j}", f"w{i}", rnd.randint(1, 5)) for j in range(5) for i in range(rnd.randint(0, 30))]
+    df = spark.createDataFrame(rows, "corpus string, token string, n long")
+    order = [F.col("n").desc(), F.col("token").asc()]
+    a = sorted(tuple(r) for r in rank_spread(df, ["corpus"], order, partitions=7).collect())
+    b = sorted(tuple(r) for r in with_rank(df, ["corpus"], order).collect())
+    assert a == b
