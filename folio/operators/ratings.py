@@ -145,14 +145,15 @@ def target_similarity(ratings: DataFrame, target: str) -> DataFrame:
 
     The target's ratings (at most one per item) are broadcast after a size check.
     """
-    mine = ratings.filter(F.col("user_name") == target).select("item", F.col("rating").alias("rating_a"))
+    mine = ratings.filter(F.col("user_name") == target).select(
+        "user_name", "item", F.col("rating").alias("rating_a"))
     others = ratings.filter(F.col("user_name") != target).select(
         F.col("user_name").alias("other_name"), "item", F.col("rating").alias("rating_b"))
     pairs = others.join(broadcast_if_small(mine), "item")
     diff = (F.col("rating_a") - F.col("rating_b")).cast("long")
-    agg = pairs.groupBy("other_name").agg(F.count(F.lit(1)).cast("long").alias("n_common"),
-                                          F.sum(diff * diff).cast("long").alias("ssd"))
-    return agg.select(F.lit(target).alias("user_name"), "other_name", "n_common", "ssd", _score())
+    agg = pairs.groupBy("user_name", "other_name").agg(F.count(F.lit(1)).cast("long").alias("n_common"),
+                                                       F.sum(diff * diff).cast("long").alias("ssd"))
+    return agg.select("user_name", "other_name", "n_common", "ssd", _score())
 
 
 def best_match(similarity: DataFrame) -> DataFrame:

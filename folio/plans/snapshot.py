@@ -27,7 +27,9 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_of(readings: DataFrame) -> DataFrame:
-    return ops.current_snapshot(ops.latest_readings(readings), SNAPSHOT_COLUMNS)
+    """Current snapshot; only its columns (and fetched_at) are read from the readings."""
+    narrow = readings.select(*SNAPSHOT_COLUMNS, "fetched_at")
+    return ops.current_snapshot(ops.latest_readings(narrow), SNAPSHOT_COLUMNS)
 
 
 def latest_state_readings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -104,8 +106,8 @@ def state_snapshot_report(spark: SparkSession, data_dir: str, target: str | None
 
 def daily_snapshot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of the four metrics across regions for every day."""
-    latest = ops.latest_readings(_readings(spark, data_dir))
-    stats = ops.metric_statistics(latest, by=["date"])
+    narrow = _readings(spark, data_dir).select("state", "date", *ops.METRICS, "fetched_at")
+    stats = ops.metric_statistics(ops.latest_readings(narrow), by=["date"])
     return stats.select("date", "metric", F.col("n").cast("long").alias("n_regions"),
                         "min", "max", "mean", "stddev", "variance")
 
