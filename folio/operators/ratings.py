@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from folio.functions import text as T
 from folio.operators.common import broadcast_if_small, latest_by
 from folio.operators.ranking import top_k, with_rank
+from folio.session import cut_lineage
 
 # Items rated by more users than this are split into salted sub-joins when pairing users.
 HOT_ITEM_RATERS = 2000
@@ -88,8 +89,10 @@ def _salted_sides(ratings: DataFrame, hot_raters: int):
 
     An item with R > ``hot_raters`` raters gets S = ceil(R / hot_raters) salts; each
     rating goes to bucket hash(user) mod S on its own side and to every bucket on the
-    other, so each pair of raters meets in exactly one of the S x S sub-joins.
+    other, so each pair of raters meets in exactly one of the S x S sub-joins. The
+    ratings feed the rater counts and both sides, so they are materialised once first.
     """
+    ratings = cut_lineage(ratings)
     counts = ratings.groupBy("item").agg(F.count(F.lit(1)).alias("raters"))
     hot = counts.filter(F.col("raters") > hot_raters).select(
         "item", F.ceil(F.col("raters") / hot_raters).cast("int").alias("salts"))
@@ -111,33 +114,45 @@ def co_ratings(ratings: DataFrame, hot_raters: int = HOT_ITEM_RATERS) -> DataFra
     """
     left, right = _salted_sides(ratings, hot_raters)
     half = left.join(right, ["item", "salt_a", "salt_b"]).filter(F.col("user_a") < F.col("user_b"))
-    fwd = half.select(F.col("user_a").alias("user_name"), F.col("user_b").alias("other_name"), "item",
-                      F.col("rating_a").alias("rating"), F.col("rating_b").alias("other_rating"))
-    back = half.select(F.col("user_b").alias("user_name"), F.col("user_a").alias("other_name"), "item",
-                       F.col("rating_b").alias("rating"), F.col("rating_a").alias("other_rating"))
-    return fwd.unionByName(back)
+    both = F.array(
+        F.struct(F.col("user_a").alias("user_name"), F.col("user_b").alias("other_name"), "item",
+                 F.col("rating_a").alias("rating"), F.col("rating_b").alias("other_rating")),
+        F.struct(F.col("user_b").alias("user_name"), F.col("user_a").alias("other_name"), "item",
+                 F.col("rating_b").alias("rating"), F.col("rating_a").alias("other_rating")))
+    return half.select(F.inline(both))
 
 
 def _score(ssd: str = "ssd") -> Column:
     return (F.lit(1.0) / (F.lit(1.0) + F.sqrt(F.col(ssd).cast("double")))).alias("score")
 
 
+def user_ids(ratings: DataFrame) -> DataFrame:
+    """A unique 64-bit id per user name (materialised, so ids are stable): user_name, uid."""
+    return cut_lineage(ratings.select("user_name").distinct().withColumn("uid", F.monotonically_increasing_id()))
+
+
 def user_similarity(ratings: DataFrame, hot_raters: int = HOT_ITEM_RATERS) -> DataFrame:
     """Similarity of every ordered pair of users sharing an item.
 
-    Each unordered pair is aggregated once (user_a < user_b, partial aggregation per
-    task), then mirrored. Columns: user_name, other_name, n_common, ssd, score.
+    Names are swapped for 64-bit ids before pairing, so the join and the pair
+    aggregate work on fixed-width keys. Each unordered pair is aggregated once
+    (id_a < id_b, partial aggregation per task), then mirrored in the same pass by
+    exploding both orientations and named again.
+    Columns: user_name, other_name, n_common, ssd, score.
     """
-    left, right = _salted_sides(ratings, hot_raters)
+    ids = broadcast_if_small(user_ids(ratings))
+    keyed = ratings.join(ids, "user_name").select(F.col("uid").alias("user_name"), "item", "rating")
+    left, right = _salted_sides(keyed, hot_raters)
     half = left.join(right, ["item", "salt_a", "salt_b"]).filter(F.col("user_a") < F.col("user_b"))
     diff = (F.col("rating_a") - F.col("rating_b")).cast("long")
-    agg = half.groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("n_common"),
-                                               F.sum(diff * diff).alias("ssd"))
-    fwd = agg.select(F.col("user_a").alias("user_name"), F.col("user_b").alias("other_name"), "n_common", "ssd")
-    back = agg.select(F.col("user_b").alias("user_name"), F.col("user_a").alias("other_name"), "n_common", "ssd")
-    return fwd.unionByName(back).select("user_name", "other_name",
-                                        F.col("n_common").cast("long").alias("n_common"),
-                                        F.col("ssd").cast("long").alias("ssd"), _score())
+    agg = half.groupBy("user_a", "user_b").agg(F.count(F.lit(1)).cast("long").alias("n_common"),
+                                               F.sum(diff * diff).cast("long").alias("ssd"))
+    both = F.array(F.struct(F.col("user_a").alias("u"), F.col("user_b").alias("o")),
+                   F.struct(F.col("user_b").alias("u"), F.col("user_a").alias("o")))
+    mirrored = agg.select(F.explode(both).alias("p"), "n_common", "ssd").select("p.u", "p.o", "n_common", "ssd")
+    named = (mirrored.join(ids.select(F.col("uid").alias("u"), "user_name"), "u")
+             .join(ids.select(F.col("uid").alias("o"), F.col("user_name").alias("other_name")), "o"))
+    return named.select("user_name", "other_name", "n_common", "ssd", _score())
 
 
 def target_similarity(ratings: DataFrame, target: str) -> DataFrame:
