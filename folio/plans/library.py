@@ -304,6 +304,23 @@ def approx_top_words(spark: SparkSession, data_dir: str, share: float = 0.01, k:
             .select("corpus", "token", F.col("c").cast("long").alias("n_est")))
 
 
+def book_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """English or Polish for every book page, by the letter signature of its own text.
+
+    Books are the latest usable fetch of each '/books/' URL; tokens are built as for
+    the author corpora. Columns: url, page_id, signature, language.
+    """
+    pages = _pages(spark, data_dir)
+    books = P.latest_pages(P.book_pages(pages)).select("page_id", "url")
+    toks = book_tokens(pages, books.select(F.col("page_id").alias("book_page_id")))
+    freq = ops.word_frequency(toks.select(F.col("book_page_id").alias("page_id"), F.explode("tokens").alias("token")),
+                              ["page_id"])
+    sigs = ops.signature(ops.letter_frequency(freq, ["page_id"]), ["page_id"], 6)
+    every = books.join(sigs, "page_id", "left").select("url", "page_id",
+                                                       F.coalesce("signature", F.lit("")).alias("signature"))
+    return ops.detect_language(every).select("url", "page_id", "signature", "language")
+
+
 def author_fingerprints(pages: DataFrame) -> DataFrame:
     """A hash per corpus of its index fetch and the book fetches its links resolve to.
 

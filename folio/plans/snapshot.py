@@ -7,7 +7,7 @@ current snapshot is each state's latest day. Each public function takes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folio.operators import profile as ops
@@ -128,6 +128,24 @@ def write_csv(spark: SparkSession, data_dir: str, target: str | None = None) ->
     return C.read_csv_typed(spark, path, latest.schema)
 
 
+def region_daily_increase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-over-day change of each cumulative metric per region, with falls flagged.
+
+    Cumulative counts should never fall; a negative change marks a correction by the
+    source. One row per (state, date, metric) with a value: value, previous (the
+    metric's last non-null value on an earlier day), increase and is_correction. A
+    region's window spans the fixed day range, so no group grows with the data.
+    """
+    latest = ops.latest_readings(_readings(spark, data_dir).select("state", "date", *ops.METRICS, "fetched_at"))
+    rows = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ops.METRICS])
+    long = latest.select("state", "date", F.inline(rows)).filter(F.col("value").isNotNull())
+    w = Window.partitionBy("state", "metric").orderBy("date")
+    prev = F.lag("value").over(w)
+    return long.select("state", "date", "metric", "value", prev.alias("previous")).select(
+        "state", "date", "metric", "value", "previous", (F.col("value") - F.col("previous")).alias("increase"),
+        (F.col("value") < F.col("previous")).alias("is_correction"))
+
+
 # DuckDB statements over the tables by name, stating what the jobs above return.
 
 LATEST_READINGS_SQL = """
@@ -192,3 +210,11 @@ DAILY_SNAPSHOT_PROFILE_SQL = _metric_union(
     "round(var_samp({m}), 2) AS variance FROM ({source}) GROUP BY date", LATEST_READINGS_SQL)
 
 WRITE_CSV_SQL = LATEST_READINGS_SQL
+
+REGION_DAILY_INCREASE_SQL = f"""
+WITH l AS ({LATEST_READINGS_SQL}),
+m AS ({' UNION ALL '.join(f"SELECT state, date, '{m}' AS metric, {m} AS value FROM l WHERE {m} IS NOT NULL" for m in ops.METRICS)})
+SELECT state, date, metric, value, lag(value) OVER w AS previous, value - lag(value) OVER w AS increase,
+       value < lag(value) OVER w AS is_correction
+FROM m WINDOW w AS (PARTITION BY state, metric ORDER BY date)
+"""
