@@ -24,7 +24,8 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "film_ratings")
 
 
-def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest version of every catalog film."""
     return ops.catalog_latest(read_table(spark, data_dir, "film_catalog"))
 
 
@@ -51,7 +52,7 @@ def user_ratings(spark: SparkSession, data_dir: str, users: Sequence[str] = (DEF
 
 def ratings_for_items(spark: SparkSession, data_dir: str, user: str = DEFAULT_USER) -> DataFrame:
     """A user's clean ratings of titles present in the film catalog."""
-    items = _catalog(spark, data_dir).select(ops.title_key("title").alias("item"))
+    items = catalog_of(spark, data_dir).select(ops.title_key("title").alias("item"))
     mine = ops.user_ratings(ratings_of(spark, data_dir), [user])
     return ops.ratings_for_items(mine, items)
 
@@ -110,13 +111,13 @@ def recommend(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 def catalog_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest published version of every catalog film."""
-    return _catalog(spark, data_dir)
+    return catalog_of(spark, data_dir)
 
 
 def enrich_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recommendation with the catalog films of its title (nulls when none)."""
     recs = recommend(spark, data_dir)
-    return ops.enrich(recs, _catalog(spark, data_dir)).select(
+    return ops.enrich(recs, catalog_of(spark, data_dir)).select(
         "user_name", "rank", "item", "rating", *ops.FILM_COLUMNS)
 
 
@@ -135,7 +136,7 @@ def film_recommendation_report(spark: SparkSession, data_dir: str, target: str |
     ratings = cut_lineage(ratings_of(spark, data_dir))
     best = ops.best_match(ops.user_similarity(ratings))
     out = target or job_path(spark, "film_recommendation_report")
-    _report(ratings, best, _catalog(spark, data_dir)).write.parquet(out)
+    _report(ratings, best, catalog_of(spark, data_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -144,12 +145,12 @@ def recommend_for_target(spark: SparkSession, data_dir: str, target: str = DEFAU
     ratings = ratings_of(spark, data_dir)
     sim = ops.target_similarity(ratings, target)
     best = ops.best_match(sim)
-    return _report(ratings, best, _catalog(spark, data_dir))
+    return _report(ratings, best, catalog_of(spark, data_dir))
 
 
 def title_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raters, mean rating and catalog films per title."""
-    return ops.title_popularity(ratings_of(spark, data_dir), _catalog(spark, data_dir))
+    return ops.title_popularity(ratings_of(spark, data_dir), catalog_of(spark, data_dir))
 
 
 def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:

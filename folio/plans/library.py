@@ -10,7 +10,7 @@ Each public function takes ``(spark, data_dir)`` and reads ``crawled_pages`` (an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions import text as T
@@ -52,7 +52,7 @@ def corpus_books(pages: DataFrame, first_n: int | None = None) -> DataFrame:
     return cut_lineage(books)
 
 
-def clean_fragments(fragments) -> "F.Column":
+def clean_fragments(fragments) -> Column:
     """Drop markup fragments, normalise the rest and join them without a separator."""
     kept = F.filter(fragments, lambda f: ~T.contains_any(f))
     return F.array_join(F.transform(kept, lambda f: T.normalize(f)), "")

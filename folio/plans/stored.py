@@ -7,7 +7,7 @@ function takes ``(spark, data_dir)`` and reads ``corpus_files`` (and ``noun_syns
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions import text as T
@@ -29,13 +29,13 @@ def _lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.noun_lexicon(read_table(spark, data_dir, "noun_synsets"))
 
 
-def raw_word_count(text_col: str = "text") -> "F.Column":
+def raw_word_count(text_col: str = "text") -> Column:
     """Words after the header: white-space tokens without the noise character."""
     body = T.skip_lines(text_col, HEADER_LINES)
     return F.size(F.filter(T.split_white_space(body), lambda t: ~t.contains(NOISE))).cast("long")
 
 
-def clean_tokens(text_col: str = "text") -> "F.Column":
+def clean_tokens(text_col: str = "text") -> Column:
     """Tokens after the header, normalised with line breaks kept as spaces."""
     return T.split_spaces(T.normalize(T.skip_lines(text_col, HEADER_LINES), keep_breaks=True))
 

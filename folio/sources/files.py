@@ -22,6 +22,16 @@ def read_binary_files(spark: SparkSession, root: str, glob: str = "*") -> DataFr
             .option("recursiveFileLookup", "true").load(root))
 
 
+def read_text_files(spark: SparkSession, folder: str, glob: str = "*.txt") -> DataFrame:
+    """Each matching file directly in ``folder`` as one whole-text row: path, text.
+
+    ``wholetext`` keeps a file in one row (with CR and BOM as stored), so parallelism is
+    per file.
+    """
+    df = spark.read.text(folder, wholetext=True, pathGlobFilter=glob)
+    return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
+
+
 def scan_text_corpus(files: DataFrame, suffix: str = ".txt") -> DataFrame:
     """One document per ``.txt`` file: corpus (its directory), path, text, n_chars.
 

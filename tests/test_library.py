@@ -64,3 +64,26 @@ def test_report_sections_agree(spark, data_root):
         got_letters = {r.key: r.n for r in mine if r.section == "letter"}
         assert got_letters == dict(letters)
         assert sum(r.n for r in mine if r.section == "bucket") == len(toks)
+
+
+def test_book_language_matches_python(spark, data_root):
+    from collections import Counter
+    d = f"{data_root}/sf0.01"
+    rows = pq.read_table(f"{d}/crawled_pages.parquet").to_pylist()
+    latest = {}
+    for r in rows:
+        if r["status"] == 200 and r["html"] is not None and "/books/" in r["url"]:
+            key = (r["fetched_at"], r["page_id"])
+            if r["url"] not in latest or key > latest[r["url"]][0]:
+                latest[r["url"]] = (key, r)
+    want = {}
+    for url, (_k, r) in latest.items():
+        frags = [f for f in scan_fragments(r["html"]) if not re.search(r"[<>&/]", f)]
+        text = "".join(re.sub(r"[^a-z0-9 ]+", "", f.lower()) for f in frags)
+        letters = Counter(text.replace(" ", ""))
+        sig = "".join(ch for ch, _n in sorted(letters.items(), key=lambda kv: (-kv[1], kv[0]))[:6])
+        en = sum(a != b for a, b in zip(sig, "etaoin"))
+        pl = sum(a != b for a, b in zip(sig, "iaeozn"))
+        want[url] = (sig, "English" if en < pl else "Polish")
+    got = {r.url: (r.signature, r.language) for r in library.book_language(spark, d).collect()}
+    assert got == want

@@ -31,14 +31,14 @@ def _files(spark, items):
 
 def test_text_zip_and_pages(spark):
     files = _files(spark, [
-        ("file:/d/c1/a.txt", "﻿T\r\nb".encode()),
+        ("file:/d/c1/a.txt", "\ufeffT\r\nb".encode()),
         ("file:/d/c1/b.zip", _zip({"c1/v1.txt": "x y", "c1/n.md": "skip", "c1/sub/": ""})),
         ("file:/d/c2/e.zip", _zip({"c2/notes.md": "only"})),
         ("file:/d/c2/p.pages", "p1\x0cp2\x0c".encode()),
         ("file:/d/c2/empty.txt", b""),
     ])
     txt = sorted((r.corpus, r.path, r.text, r.n_chars) for r in S.scan_text_corpus(files).collect())
-    assert txt == [("c1", "file:/d/c1/a.txt", "﻿T\r\nb", 5), ("c2", "file:/d/c2/empty.txt", "", 0)]
+    assert txt == [("c1", "file:/d/c1/a.txt", "\ufeffT\r\nb", 5), ("c2", "file:/d/c2/empty.txt", "", 0)]
     members = [(r.corpus, r.member, r.text) for r in S.scan_zip_members(files).collect()]
     assert members == [("c1", "c1/v1.txt", "x y")]
     pages = sorted((r.page_no, r.text) for r in S.scan_paged_documents(files).collect())
@@ -83,3 +83,13 @@ def test_keyed_table_upsert_is_idempotent(spark):
     t.upsert(spark.createDataFrame([("b", 3), ("c", 4)], "k string, v int"), version=2)
     assert t.current_version() == 2
     assert sorted(tuple(r) for r in t.read().collect()) == [("a", 1), ("b", 3), ("c", 4)]
+
+
+def test_read_text_files_keeps_whole_text(spark):
+    folder = tempfile.mkdtemp(prefix="folio-texts-")
+    with open(os.path.join(folder, "a.txt"), "wb") as f:
+        f.write("\ufeffx\r\ny".encode())
+    with open(os.path.join(folder, "b.md"), "wb") as f:
+        f.write(b"skip")
+    rows = S.read_text_files(spark, folder).collect()
+    assert [(r.path.endswith("/a.txt"), r.text) for r in rows] == [(True, "\ufeffx\r\ny")]

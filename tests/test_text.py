@@ -36,7 +36,7 @@ def test_tokenize_equals_str_split(spark, texts):
 
 def test_skip_lines(spark):
     eight = "\n".join(f"l{i}" for i in range(8))
-    rows = [eight, eight + "\n", eight + "\na b", "﻿h\r\n" * 8 + "body\rx", "a\r\rb"]
+    rows = [eight, eight + "\n", eight + "\na b", "\ufeffh\r\n" * 8 + "body\rx", "a\r\rb"]
     got = _one(spark, rows, T.skip_lines("s", 8))
     assert got == ["", "", "a b", "body\rx", ""]
     assert _one(spark, ["a\r\rb"], T.skip_lines("s", 2)) == ["b"]
