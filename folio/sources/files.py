@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions import text as T
+from folio.operators.common import spread
 from folio.session import ship_package
 
 FORM_FEED = "\x0c"
@@ -73,7 +74,7 @@ def scan_zip_members(files: DataFrame, suffix: str = ".txt", archive_suffix: str
     Each archive is one row, so the members are spread out again before heavy work.
     """
     ship_package(files.sparkSession)
-    members = (files.filter(F.col("path").endswith(archive_suffix)).select("path", "content")
+    members = (spread(files.filter(F.col("path").endswith(archive_suffix)).select("path", "content"), "path")
                .mapInArrow(_zip_batches(suffix), "path string, member string, content binary"))
     return members.select(T.directory_of("path").alias("corpus"), "path", "member",
                           F.decode("content", "UTF-8").alias("text"))

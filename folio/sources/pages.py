@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folio.operators.common import latest_by
+from folio.operators.common import latest_by, spread
 from folio.session import ship_package
 
 INDEX_MARK = "/authors/"
@@ -96,7 +96,7 @@ def extract_links(pages: DataFrame, marker: str = "online", base: str = SITE_BAS
     emitted links from 1 in document order. Give the index fetches to scan.
     """
     ship_package(pages.sparkSession)
-    return (pages.select("page_id", "url", "html")
+    return (spread(pages.select("page_id", "url", "html"), "page_id")
             .mapInArrow(_links_batches(marker, base),
                         "page_id long, url string, link_pos int, link string"))
 
@@ -147,7 +147,7 @@ def _fragment_batches(container: str, tag: str, flat: bool):
 def extract_fragments(pages: DataFrame, container: str = "div", tag: str = "span") -> DataFrame:
     """Text of every ``tag`` element inside each page's first ``container``: page_id, pos, text."""
     ship_package(pages.sparkSession)
-    return (pages.select("page_id", "html")
+    return (spread(pages.select("page_id", "html"), "page_id")
             .mapInArrow(_fragment_batches(container, tag, True), "page_id long, pos int, text string"))
 
 
@@ -157,6 +157,6 @@ def fragment_arrays(pages: DataFrame, container: str = "div", tag: str = "span")
     Keeping a page's fragments in one row lets cleaning and joining run without a shuffle.
     """
     ship_package(pages.sparkSession)
-    return (pages.select("page_id", "html")
+    return (spread(pages.select("page_id", "html"), "page_id")
             .mapInArrow(_fragment_batches(container, tag, False),
                         "page_id long, fragments array<string>"))
