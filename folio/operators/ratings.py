@@ -171,6 +171,22 @@ def target_similarity(ratings: DataFrame, target: str) -> DataFrame:
     return agg.select("user_name", "other_name", "n_common", "ssd", _score())
 
 
+def targets_similarity(ratings: DataFrame, targets: DataFrame) -> DataFrame:
+    """Similarity of each user in ``targets`` (column user_name) with every other user.
+
+    Only the targets' ratings form the left side of the item join, so the pairs
+    emitted grow with the targets, not with all users squared.
+    """
+    mine = ratings.join(targets.select("user_name").distinct(), "user_name", "left_semi") \
+        .select("user_name", "item", F.col("rating").alias("rating_a"))
+    others = ratings.select(F.col("user_name").alias("other_name"), "item", F.col("rating").alias("rating_b"))
+    pairs = mine.join(others, "item").filter(F.col("user_name") != F.col("other_name"))
+    diff = (F.col("rating_a") - F.col("rating_b")).cast("long")
+    agg = pairs.groupBy("user_name", "other_name").agg(F.count(F.lit(1)).cast("long").alias("n_common"),
+                                                       F.sum(diff * diff).cast("long").alias("ssd"))
+    return agg.select("user_name", "other_name", "n_common", "ssd", _score())
+
+
 def best_match(similarity: DataFrame) -> DataFrame:
     """Each user's single most similar other user (an aggregate, not a per-user sort)."""
     pick = F.min(F.struct(F.col("ssd"), (-F.col("n_common")).alias("neg_common"), F.col("other_name")))

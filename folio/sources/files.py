@@ -80,11 +80,36 @@ def scan_zip_members(files: DataFrame, suffix: str = ".txt", archive_suffix: str
                           F.decode("content", "UTF-8").alias("text"))
 
 
-def scan_paged_documents(files: DataFrame, suffix: str = ".pages") -> DataFrame:
+def _decoded_pages(decoder):
+    def run(batches):
+        import pyarrow as pa
+
+        for rb in batches:
+            paths, contents = rb.column(0).to_pylist(), rb.column(1).to_pylist()
+            out_path, out_pages = [], []
+            for path, content in zip(paths, contents):
+                out_path.append(path)
+                out_pages.append(list(decoder(content)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(out_path, pa.string()), pa.array(out_pages, pa.list_(pa.string()))],
+                names=["path", "pages"])
+    return run
+
+
+def scan_paged_documents(files: DataFrame, suffix: str = ".pages", decoder=None) -> DataFrame:
     """One row per page of every paged scan: corpus, path, page_no (1-based), text.
 
-    Pages are separated by form feeds; a file with k form feeds has k + 1 pages.
+    By default the content is UTF-8 text whose pages are separated by form feeds (a
+    file with k form feeds has k + 1 pages), split in the JVM. A ``decoder(bytes) ->
+    list[str]`` (for instance a PDF text extractor) runs on the workers instead.
     """
+    if decoder is not None:
+        ship_package(files.sparkSession)
+        pages = (spread(files.filter(F.col("path").endswith(suffix)).select("path", "content"), "path")
+                 .mapInArrow(_decoded_pages(decoder), "path string, pages array<string>"))
+        return pages.select(T.directory_of("path").alias("corpus"), "path",
+                            F.posexplode("pages").alias("_p", "text")) \
+            .select("corpus", "path", (F.col("_p") + 1).cast("int").alias("page_no"), "text")
     pages = files.filter(F.col("path").endswith(suffix)).select(
         "path", F.split(F.decode("content", "UTF-8"), FORM_FEED, -1).alias("pages"))
     return pages.select(T.directory_of("path").alias("corpus"), "path",

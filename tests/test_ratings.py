@@ -106,3 +106,12 @@ def test_exclusive_and_common(spark):
     df = spark.createDataFrame([("a", "x", 1), ("a", "y", 2), ("b", "y", 3), ("b", "z", 4)], SCHEMA)
     assert sorted(tuple(r) for r in ops.common_items(df, "a", "b").collect()) == [("y", 2, 3)]
     assert sorted(tuple(r) for r in ops.exclusive_items(df, "a", "b").collect()) == [("a", "x", 1), ("b", "z", 4)]
+
+
+def test_targets_similarity_equals_all_pairs_rows(spark):
+    rows = random_ratings(13)
+    df = spark.createDataFrame(rows, SCHEMA)
+    targets = spark.createDataFrame([("u01",), ("u05",), ("nobody",)], "user_name string")
+    every = {tuple(r) for r in ops.user_similarity(df).filter("user_name in ('u01', 'u05')").collect()}
+    some = {tuple(r) for r in ops.targets_similarity(df, targets).collect()}
+    assert every == some

@@ -93,3 +93,10 @@ def test_read_text_files_keeps_whole_text(spark):
         f.write(b"skip")
     rows = S.read_text_files(spark, folder).collect()
     assert [(r.path.endswith("/a.txt"), r.text) for r in rows] == [(True, "\ufeffx\r\ny")]
+
+
+def test_paged_documents_with_a_decoder(spark):
+    files = _files(spark, [("file:/d/c/p.pages", b"one|two||")])
+    got = sorted((r.page_no, r.text) for r in S.scan_paged_documents(
+        files, decoder=lambda b: b.decode().split("|")).collect())
+    assert got == [(1, "one"), (2, "two"), (3, ""), (4, "")]
