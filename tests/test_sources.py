@@ -6,7 +6,6 @@ import tempfile
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
 
 from folio.sources import csv as C
