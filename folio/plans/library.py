@@ -114,14 +114,14 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 # Jobs
 
 
-def crawl_latest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawl_latest_pages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Latest successful fetch of every URL with its body and the URL's fetch count.
 
-    The result is written as a page store keyed by url and returned from there.
+    The rows are upserted into a page store keyed by url (re-running with the same
+    crawl leaves it unchanged) and returned from there.
     """
-    out = job_path(spark, "crawl_latest_pages")
-    P.crawl_latest_pages(_pages(spark, data_dir)).write.parquet(out)
-    return spark.read.parquet(out)
+    store = KeyedTable(spark, target or job_path(spark, "crawl_latest_pages"), ["url"])
+    return store.upsert(P.crawl_latest_pages(_pages(spark, data_dir)))
 
 
 def crawl_fetch_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

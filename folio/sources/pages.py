@@ -2,7 +2,9 @@
 
 Pages arrive as a crawl log ``(page_id, url, fetched_at, status, html, ...)``, one row per
 HTTP fetch. Parsing runs on the workers in Arrow batches (``mapInArrow``); everything
-else is built-in Spark.
+else is built-in Spark. Arrow batches are capped in bytes as well as rows
+(``spark.sql.execution.arrow.maxBytesPerBatch``, 64 MB by default), so a partition of
+large pages reaches Python in bounded pieces.
 """
 
 from __future__ import annotations
