@@ -61,9 +61,13 @@ class KeyedTable:
         df = self.read()
         return df if df is not None else self.spark.createDataFrame([], schema)
 
-    def commit(self, rows: DataFrame, version: int) -> DataFrame:
-        """Write ``rows`` as ``version`` (replacing it if it exists) and return them as stored."""
-        staged = cut_lineage(rows)
+    def commit(self, rows: DataFrame, version: int, reads_self: bool = True) -> DataFrame:
+        """Write ``rows`` as ``version`` (replacing it if it exists) and return them as stored.
+
+        Rows computed from this table are materialised first, since a job may not
+        overwrite a path it is reading; ``reads_self=False`` skips that copy.
+        """
+        staged = cut_lineage(rows) if reads_self else rows
         (staged.withColumn(VERSION, F.lit(version)).write
          .option("partitionOverwriteMode", "dynamic").mode("overwrite")
          .partitionBy(VERSION).parquet(self.path))
@@ -79,8 +83,8 @@ class KeyedTable:
         target = self.current_version() + 1 if version is None else version
         previous = self.read(target - 1) if target > 1 else None
         if previous is None:
-            merged = rows
-        elif combine is not None:
+            return self.commit(rows, target, reads_self=False)
+        if combine is not None:
             merged = combine(previous, rows)
         else:
             kept = previous.join(rows.select(*self.keys), self.keys, "left_anti")
