@@ -148,6 +148,15 @@ def recommend_for_target(spark: SparkSession, data_dir: str, target: str = DEFAU
     return _report(ratings, best, catalog_of(spark, data_dir))
 
 
+def recommend_targets(ratings: DataFrame, targets: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
+    """Report rows for every user in ``targets`` (column user_name), each compared with all users.
+
+    Only the targets' ratings drive the item join, so the cost follows the targets.
+    """
+    best = ops.best_match(ops.targets_similarity(ratings, targets))
+    return _report(ratings, best, catalog, k)
+
+
 def title_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raters, mean rating and catalog films per title."""
     return ops.title_popularity(ratings_of(spark, data_dir), catalog_of(spark, data_dir))

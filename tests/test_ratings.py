@@ -115,3 +115,16 @@ def test_targets_similarity_equals_all_pairs_rows(spark):
     every = {tuple(r) for r in ops.user_similarity(df).filter("user_name in ('u01', 'u05')").collect()}
     some = {tuple(r) for r in ops.targets_similarity(df, targets).collect()}
     assert every == some
+
+
+def test_recommend_targets_equals_full_report_rows(spark):
+    from folio.plans.films import _report, recommend_targets
+    rows = random_ratings(17)
+    df = spark.createDataFrame(rows, SCHEMA)
+    catalog = spark.createDataFrame([(1, "T01", 2000, "7.0", "Drama", None, "A"), (2, "t01 ", 2001, "N/A", "N/A", "p", "B")],
+                                    "film_id long, title string, year int, imdb_rating string, genre string, "
+                                    "plot string, actors string")
+    full = _report(df, ops.best_match(ops.user_similarity(df)), catalog).filter("user_name in ('u02', 'u07')")
+    targets = spark.createDataFrame([("u02",), ("u07",)], "user_name string")
+    some = recommend_targets(df, targets, catalog)
+    assert sorted(tuple(r) for r in some.collect()) == sorted(tuple(r) for r in full.collect())
