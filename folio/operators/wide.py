@@ -43,13 +43,14 @@ def unpivot_pairs(cells: DataFrame) -> DataFrame:
     """One row per (title, rating) pair of every valid line.
 
     Columns: file_name, line_no, pos (1-based pair), person (first cell), title
-    (lower-cased, not trimmed), rating (integer value of the trimmed cell). Titles and
+    (lower-cased, not trimmed), rating (integer value of the trimmed cell; null if it
+    does not fit in 32 bits, rather than failing the job). Titles and
     ratings are split off whole and zipped, so a wide line is scanned a fixed number
     of times, not once per pair.
     """
     valid = cells.filter(line_problem().isNull())
     pairs = F.arrays_zip(F.transform(_titles(F.col("cells")), F.lower).alias("title"),
-                         F.transform(_ratings(F.col("cells")), lambda r: r.cast("int")).alias("rating"))
+                         F.transform(_ratings(F.col("cells")), lambda r: r.try_cast("int")).alias("rating"))
     return (valid.select("file_name", "line_no", F.element_at("cells", 1).alias("person"),
                          F.posexplode(pairs).alias("_p", "_pair"))
             .select("file_name", "line_no", (F.col("_p") + 1).cast("int").alias("pos"), "person",

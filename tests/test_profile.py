@@ -47,3 +47,17 @@ def test_latest_version_and_snapshot(spark):
     assert sorted(tuple(r) for r in snap.collect()) == [("S", 2, None), ("T", 1, 7)]
     again = ops.latest_readings(latest.unionByName(df))
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in latest.collect())
+
+
+def test_quantiles_are_data_values_within_rank_tolerance(spark, sf001):
+    from folio.plans import snapshot
+    snap = snapshot.current_snapshot(spark, sf001)
+    got = snapshot.approx_metric_quantiles(spark, sf001).collect()
+    for r in got:
+        values = sorted(x[0] for x in snap.select(r.metric).collect() if x[0] is not None)
+        n = len(values)
+        if n == 0:
+            assert r.value is None
+            continue
+        ranks = [i + 1 for i, v in enumerate(values) if float(v) == r.value]
+        assert ranks and any(abs(k - r.q * n) <= 0.01 * n + 1 for k in ranks)

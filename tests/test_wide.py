@@ -45,3 +45,8 @@ def test_wide_line_keeps_every_cell(spark):
     r = _cells(spark, [line]).first()
     assert r.n_cells == 1401
     assert ops.unpivot_pairs(_cells(spark, [line])).count() == 700
+
+
+def test_oversized_rating_does_not_fail(spark):
+    pairs = ops.unpivot_pairs(_cells(spark, ["p,A,99999999999,B,3"])).collect()
+    assert [(r.title, r.rating) for r in pairs] == [("a", None), ("b", 3)]
