@@ -1,0 +1 @@
+"""DataFrame operators: text statistics, rankings, snapshot statistics, ratings and sketches."""

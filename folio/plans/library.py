@@ -334,26 +334,37 @@ def author_fingerprints(pages: DataFrame) -> DataFrame:
         "corpus", F.xxhash64("index_page_id", F.coalesce("books", F.array())).alias("fingerprint"))
 
 
+def _report_tables(spark: SparkSession, report_path: str) -> tuple[KeyedTable, KeyedTable]:
+    return (KeyedTable(spark, f"{report_path}/report", ["corpus", "section", "rank"]),
+            KeyedTable(spark, f"{report_path}/fingerprints", ["corpus"]))
+
+
+def authors_to_refresh(pages: DataFrame, report_path: str) -> DataFrame:
+    """Corpora whose index fetch or linked book fetches differ from the stored report's."""
+    _report, prints = _report_tables(pages.sparkSession, report_path)
+    now = author_fingerprints(pages)
+    base = prints.current_version()
+    if base == 0:
+        return now.select("corpus")
+    return now.join(prints.read(base), ["corpus", "fingerprint"], "left_anti").select("corpus")
+
+
 def refresh_author_report(pages: DataFrame, lex: DataFrame, report_path: str) -> DataFrame:
     """Bring the stored author report up to date with ``pages``, recomputing changed authors only.
 
     The report (keyed by corpus, section, rank) and the fingerprints live in two keyed
     tables under ``report_path``. A run reads version N of both and writes version
     N + 1; a run stopped half-way is simply repeated and overwrites its own output.
+    Only the books of changed authors are parsed.
     """
     spark = pages.sparkSession
-    report = KeyedTable(spark, f"{report_path}/report", ["corpus", "section", "rank"])
-    prints = KeyedTable(spark, f"{report_path}/fingerprints", ["corpus"])
+    report, prints = _report_tables(spark, report_path)
     base = prints.current_version()
     now = cut_lineage(author_fingerprints(pages))
-    if base == 0:
-        changed = now.select("corpus")
-        kept = None
-    else:
-        before = prints.read(base)
-        changed = now.join(before, ["corpus", "fingerprint"], "left_anti").select("corpus")
-        stored_rows = report.read(base)
-        kept = stored_rows.join(now.select("corpus"), "corpus", "left_semi") \
+    changed = cut_lineage(authors_to_refresh(pages, report_path))
+    kept = None
+    if base > 0:
+        kept = report.read(base).join(now.select("corpus"), "corpus", "left_semi") \
             .join(changed, "corpus", "left_anti")
     books = corpus_books(pages).join(changed, "corpus", "left_semi")
     per_link = books.groupBy("corpus", "book_page_id").agg(F.count(F.lit(1)).alias("m"))

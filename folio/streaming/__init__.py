@@ -1,0 +1 @@
+"""Structured Streaming jobs that upsert micro-batches into keyed tables."""

@@ -87,3 +87,34 @@ def test_book_language_matches_python(spark, data_root):
         want[url] = (sig, "English" if en < pl else "Polish")
     got = {r.url: (r.signature, r.language) for r in library.book_language(spark, d).collect()}
     assert got == want
+
+
+def test_refresh_recomputes_only_changed_authors(spark, data_root):
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from folio.operators.text import noun_lexicon
+    d = f"{data_root}/sf0.01"
+    pages = spark.read.parquet(f"{d}/crawled_pages.parquet")
+    lex = noun_lexicon(spark.read.parquet(f"{d}/noun_synsets.parquet"))
+    path = os.path.join(tempfile.mkdtemp(prefix="folio-report-"), "r")
+    first = sorted(tuple(r) for r in library.refresh_author_report(pages, lex, path).collect())
+    assert library.authors_to_refresh(pages, path).count() == 0
+    # a newer fetch of one book page, made up for the test
+    book = pages.filter(F.col("url").contains("/books/")).orderBy("page_id").limit(1)
+    newer = book.select(F.lit(9_000_000_000_000).cast("long").alias("page_id"), "url",
+                        (F.col("fetched_at") + F.expr("INTERVAL 400 DAYS")).alias("fetched_at"), "status",
+                        "content_type", F.regexp_replace("html", "<span>", "<span>zzznew ").alias("html"))
+    more = pages.unionByName(newer)
+    changed = {r.corpus for r in library.authors_to_refresh(more, path).collect()}
+    url = book.first().url
+    linking = {r.corpus for r in library.corpus_books(more).join(
+        library.P.latest_fetch_ids(more).filter(F.col("url") == url).select(F.col("page_id").alias("book_page_id")),
+        "book_page_id").collect()}
+    assert changed == linking and len(changed) >= 1
+    second = sorted(tuple(r) for r in library.refresh_author_report(more, lex, path).collect())
+    assert second == sorted(tuple(r) for r in library.summary_from(more, lex).collect())
+    untouched = [r for r in first if r[0] not in changed]
+    assert set(untouched) <= set(second)
