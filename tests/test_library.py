@@ -118,3 +118,23 @@ def test_refresh_recomputes_only_changed_authors(spark, data_root):
     assert second == sorted(tuple(r) for r in library.summary_from(more, lex).collect())
     untouched = [r for r in first if r[0] not in changed]
     assert set(untouched) <= set(second)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_links_resolution_and_fragments_match_python(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    rows = pq.read_table(f"{d}/crawled_pages.parquet").to_pylist()
+    ok = [r for r in rows if r["status"] == 200 and r["html"] is not None]
+    want_links = sorted((r["page_id"], r["url"], i, BASE + h) for r in ok if "/authors/" in r["url"]
+                        for i, h in enumerate(scan_links(r["html"], "online"), 1))
+    assert sorted(tuple(x) for x in library.extract_links(spark, d).collect()) == want_links
+    latest = {}
+    for r in ok:
+        key = (r["fetched_at"], r["page_id"])
+        if r["url"] not in latest or key > latest[r["url"]][0]:
+            latest[r["url"]] = (key, r)
+    want_resolved = sorted((p, i, link, latest[link][1]["page_id"]) for p, _u, i, link in want_links if link in latest)
+    assert sorted(tuple(x) for x in library.resolve_links(spark, d).collect()) == want_resolved
+    want_frags = sorted((r["page_id"], i, t) for r in ok if "/books/" in r["url"]
+                        for i, t in enumerate(scan_fragments(r["html"]), 1))
+    assert sorted(tuple(x) for x in library.extract_fragments(spark, d).collect()) == want_frags
