@@ -1,4 +1,7 @@
-"""HTML scanning: stack rules, nesting, entities and link markers."""
+"""HTML scanning: stack rules, nesting, entities and link markers.
+
+All pages below are made up for the tests.
+"""
 
 from folio.functions.markup import scan_fragments, scan_links
 

@@ -1,4 +1,7 @@
-"""Snapshot statistics, extremes and the risk score."""
+"""Snapshot statistics, extremes and the risk score.
+
+The readings built here are made up for the tests.
+"""
 
 from folio.operators import profile as ops
 

@@ -1,4 +1,7 @@
-"""Recommender: cleaning, pairing (with and without salting), neighbours and suggestions."""
+"""Recommender: cleaning, pairing (with and without salting), neighbours and suggestions.
+
+Users, titles and ratings built here are made up for the tests.
+"""
 
 import itertools
 import math

@@ -1,4 +1,7 @@
-"""Stored files, CSV staging and keyed tables."""
+"""Stored files, CSV staging and keyed tables.
+
+Files, archives and bytes below (including the undecodable ones) are made up for the tests.
+"""
 
 import io
 import os

@@ -1,4 +1,7 @@
-"""Text column functions against plain-Python definitions."""
+"""Text column functions against plain-Python definitions.
+
+Texts, lexicons and signatures below are made up for the tests.
+"""
 
 import string
 

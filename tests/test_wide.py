@@ -1,4 +1,7 @@
-"""Ragged CSV lines: parsing, validation and unpivoting."""
+"""Ragged CSV lines: parsing, validation and unpivoting.
+
+The rating lines below, including the malformed ones, are made up for the tests.
+"""
 
 import csv
 import io
