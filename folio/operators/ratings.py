@@ -175,7 +175,8 @@ def targets_similarity(ratings: DataFrame, targets: DataFrame) -> DataFrame:
     """Similarity of each user in ``targets`` (column user_name) with every other user.
 
     Only the targets' ratings form the left side of the item join, so the pairs
-    emitted grow with the targets, not with all users squared.
+    emitted grow with the targets, not with all users squared; a title rated by very
+    many users is split by adaptive skew-join handling.
     """
     mine = ratings.join(targets.select("user_name").distinct(), "user_name", "left_semi") \
         .select("user_name", "item", F.col("rating").alias("rating_a"))
@@ -209,9 +210,13 @@ def recommend(best: DataFrame, ratings: DataFrame, k: int = 5) -> DataFrame:
 
     The user has rated exactly ``n_common`` of the match's items, so the match's first
     ``k + n_common`` items in that order always hold the answer; only those are joined.
+    Only users who are someone's match are ranked; a user's clean ratings hold one row
+    per title, so each ranking window is bounded by the catalog, not by event volume.
     Columns: user_name, other_name, rank, item, rating.
     """
-    theirs = with_rank(ratings.select(F.col("user_name").alias("other_name"), "item", "rating"),
+    matches = best.select("other_name").distinct()
+    theirs = with_rank(ratings.select(F.col("user_name").alias("other_name"), "item", "rating")
+                       .join(matches, "other_name", "left_semi"),
                        ["other_name"], [F.col("rating").desc(), F.col("item").asc()], "their_rank")
     cand = best.select("user_name", "other_name", "n_common").join(theirs, "other_name") \
         .filter(F.col("their_rank") <= F.col("n_common") + k)
