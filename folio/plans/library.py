@@ -321,6 +321,29 @@ def book_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.detect_language(every).select("url", "page_id", "signature", "language")
 
 
+def author_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How an author's vocabulary grows with text length (Heaps' law), fitted over their books.
+
+    Per distinct linked book: tokens t and distinct words v, counted inside the book's
+    row. Per corpus, least squares on log v = log k + beta log t over books with tokens.
+    Columns: corpus, n_books, beta, k (both null with fewer than two book lengths).
+    """
+    pages = _pages(spark, data_dir)
+    books = corpus_books(pages).select("corpus", "book_page_id").distinct()
+    sizes = book_tokens(pages, books).select(
+        "book_page_id", F.size("tokens").alias("t"), F.size(F.array_distinct("tokens")).alias("v"))
+    logs = books.join(sizes.filter(F.col("t") > 0), "book_page_id").select(
+        "corpus", F.log(F.col("t").cast("double")).alias("x"), F.log(F.col("v").cast("double")).alias("y"))
+    fit = logs.groupBy("corpus").agg(
+        F.count(F.lit(1)).cast("long").alias("n_books"),
+        (F.covar_pop("x", "y") / F.when(F.var_pop("x") > 0, F.var_pop("x"))).alias("beta"),
+        F.avg("x").alias("mx"), F.avg("y").alias("my"))
+    out = corpus_names(pages).join(fit, "corpus", "left").select(
+        "corpus", F.coalesce("n_books", F.lit(0)).cast("long").alias("n_books"), "beta",
+        F.exp(F.col("my") - F.col("beta") * F.col("mx")).alias("k"))
+    return out
+
+
 def author_fingerprints(pages: DataFrame) -> DataFrame:
     """A hash per corpus of its index fetch and the book fetches its links resolve to.
 

@@ -138,3 +138,37 @@ def test_links_resolution_and_fragments_match_python(spark, data_root, folder):
     want_frags = sorted((r["page_id"], i, t) for r in ok if "/books/" in r["url"]
                         for i, t in enumerate(scan_fragments(r["html"]), 1))
     assert sorted(tuple(x) for x in library.extract_fragments(spark, d).collect()) == want_frags
+
+
+def test_vocabulary_growth_matches_least_squares(spark, data_root):
+    import math
+    d = f"{data_root}/sf0.01"
+    rows = pq.read_table(f"{d}/crawled_pages.parquet").to_pylist()
+    ok = [r for r in rows if r["status"] == 200 and r["html"] is not None]
+    latest = {}
+    for r in ok:
+        key = (r["fetched_at"], r["page_id"])
+        if r["url"] not in latest or key > latest[r["url"]][0]:
+            latest[r["url"]] = (key, r)
+    want = {}
+    for url, (_k, r) in latest.items():
+        if "/authors/" not in url:
+            continue
+        books = {latest[BASE + h][1]["page_id"]: latest[BASE + h][1]
+                 for h in scan_links(r["html"], "online") if BASE + h in latest}
+        pts = []
+        for b in books.values():
+            frags = [f for f in scan_fragments(b["html"]) if not re.search(r"[<>&/]", f)]
+            toks = "".join(re.sub(r"[^a-z0-9 ]+", "", f.lower()) for f in frags).split()
+            if toks:
+                pts.append((math.log(len(toks)), math.log(len(set(toks)))))
+        mx = sum(x for x, _ in pts) / len(pts) if pts else None
+        my = sum(y for _, y in pts) / len(pts) if pts else None
+        var = sum((x - mx) ** 2 for x, _ in pts) if pts else 0
+        beta = sum((x - mx) * (y - my) for x, y in pts) / var if var > 0 else None
+        want[url] = (len(pts), beta)
+    got = {r.corpus: (r.n_books, r.beta) for r in library.author_vocabulary_growth(spark, d).collect()}
+    assert got.keys() == want.keys()
+    for c, (n, beta) in want.items():
+        assert got[c][0] == n
+        assert (beta is None and got[c][1] is None) or abs(got[c][1] - beta) < 1e-9
