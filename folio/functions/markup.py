@@ -93,10 +93,11 @@ class _FragmentScanner(_Scanner):
         return None
 
     def on_close(self, tag, state, how):
-        if state == "container":
+        if isinstance(state, str):
             raise _StopScan()
-        if isinstance(state, list):
-            self.open_targets.remove(state)
+        if state is not None:
+            # by identity: two open buffers may hold equal text
+            self.open_targets[:] = [b for b in self.open_targets if b is not state]
 
     def on_text(self, data):
         for buf in self.open_targets:

@@ -49,3 +49,20 @@ def test_links_unclosed_anchor_ends_where_parent_closes():
     html = '<li><a href="one">first</li><li><a href="two">online</a></li>'
     assert scan_links(html, "online") == ["two"]
     assert scan_links(html, "") == ["one", "two"]
+
+
+def test_nested_spans_with_equal_text_close_the_right_one():
+    assert scan_fragments("<div><span><span></span>x</span></div>") == ["x", ""]
+    assert scan_fragments("<div><span><span>b</span> y</span></div>") == ["b y", "b"]
+    assert scan_fragments("<div><span><span>b</span></span><span>c</span></div>") == ["b", "b", "c"]
+
+
+def test_random_markup_never_raises():
+    import random
+    pieces = ["<div>", "</div>", "<span>", "</span>", "<span/>", "<br>", "<b>", "</b>", "x", "&amp;", "&",
+              "<!-- c -->", "<script>x</span></script>", '<span title="a>b">', "</ span>", "<>", "</>"]
+    rnd = random.Random(5)
+    for _ in range(3000):
+        html = "".join(rnd.choice(pieces) for _ in range(rnd.randint(1, 20)))
+        scan_fragments(html)
+        scan_links(html.replace("span", "a"), "x")
