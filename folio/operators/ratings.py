@@ -131,15 +131,8 @@ def user_ids(ratings: DataFrame) -> DataFrame:
     return cut_lineage(ratings.select("user_name").distinct().withColumn("uid", F.monotonically_increasing_id()))
 
 
-def user_similarity(ratings: DataFrame, hot_raters: int = HOT_ITEM_RATERS) -> DataFrame:
-    """Similarity of every ordered pair of users sharing an item.
-
-    Names are swapped for 64-bit ids before pairing, so the join and the pair
-    aggregate work on fixed-width keys. Each unordered pair is aggregated once
-    (id_a < id_b, partial aggregation per task), then mirrored in the same pass by
-    exploding both orientations and named again.
-    Columns: user_name, other_name, n_common, ssd, score.
-    """
+def _pair_totals(ratings: DataFrame, hot_raters: int):
+    """Per unordered pair of user ids (id_a < id_b): n_common and ssd; plus the id table."""
     ids = broadcast_if_small(user_ids(ratings))
     keyed = ratings.join(ids, "user_name").select(F.col("uid").alias("user_name"), "item", "rating")
     left, right = _salted_sides(keyed, hot_raters)
@@ -150,11 +143,39 @@ def user_similarity(ratings: DataFrame, hot_raters: int = HOT_ITEM_RATERS) -> Da
     both = F.array(F.struct(F.col("user_a").alias("u"), F.col("user_b").alias("o")),
                    F.struct(F.col("user_b").alias("u"), F.col("user_a").alias("o")))
     mirrored = agg.select(F.explode(both).alias("p"), "n_common", "ssd").select("p.u", "p.o", "n_common", "ssd")
+    return mirrored, ids
+
+
+def user_similarity(ratings: DataFrame, hot_raters: int = HOT_ITEM_RATERS) -> DataFrame:
+    """Similarity of every ordered pair of users sharing an item.
+
+    Names are swapped for 64-bit ids before pairing, so the join and the pair
+    aggregate work on fixed-width keys. Each unordered pair is aggregated once
+    (id_a < id_b, partial aggregation per task), then mirrored in the same pass by
+    exploding both orientations and named again.
+    Columns: user_name, other_name, n_common, ssd, score.
+    """
+    mirrored, ids = _pair_totals(ratings, hot_raters)
     named = (mirrored.join(ids.select(F.col("uid").alias("u"), "user_name"), "u")
              .join(ids.select(F.col("uid").alias("o"), F.col("user_name").alias("other_name")), "o"))
     return named.select("user_name", "other_name", "n_common", "ssd", _score())
 
 
+def nearest_users(ratings: DataFrame, hot_raters: int = HOT_ITEM_RATERS) -> DataFrame:
+    """``best_match(user_similarity(ratings))``, picking on user ids first.
+
+    Only the other user's name (needed for ties) is joined to every pair; the user's
+    own name is joined to the one winning row per user.
+    """
+    mirrored, ids = _pair_totals(ratings, hot_raters)
+    named = mirrored.join(ids.select(F.col("uid").alias("o"), F.col("user_name").alias("other_name")), "o")
+    pick = F.min(F.struct(F.col("ssd"), (-F.col("n_common")).alias("neg_common"), F.col("other_name")))
+    best = named.groupBy("u").agg(pick.alias("_b")).join(ids.select(F.col("uid").alias("u"), "user_name"), "u")
+    return best.select("user_name", F.col("_b.other_name").alias("other_name"),
+                       (-F.col("_b.neg_common")).cast("long").alias("n_common"),
+                       F.col("_b.ssd").alias("ssd"), _score())
+
+
 def target_similarity(ratings: DataFrame, target: str) -> DataFrame:
     """Similarity of one user with every other user who shares an item with them.
 

@@ -89,18 +89,23 @@ def user_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's most similar other user."""
-    return ops.best_match(ops.user_similarity(ratings_of(spark, data_dir)))
+    return ops.nearest_users(ratings_of(spark, data_dir))
 
 
 def unseen_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles each user's best match rated that the user has not."""
     ratings = ratings_of(spark, data_dir)
-    return ops.unseen_items(ops.best_match(ops.user_similarity(ratings)), ratings)
+    return ops.unseen_items(ops.nearest_users(ratings), ratings)
+
+
+def best_matches(similarity: DataFrame) -> DataFrame:
+    """Best matches, materialised: one small row per user that several branches read."""
+    return cut_lineage(ops.best_match(similarity))
 
 
 def recommend_ratings(ratings: DataFrame, k: int = 5) -> DataFrame:
     """The neighbour recommender over any clean (user_name, item, rating) table."""
-    best = ops.best_match(ops.user_similarity(ratings))
+    best = cut_lineage(ops.nearest_users(ratings))
     return ops.recommend(best, ratings, k)
 
 
@@ -134,7 +139,7 @@ def film_recommendation_report(spark: SparkSession, data_dir: str, target: str |
     pairing) and the report is written as a table, then returned from it.
     """
     ratings = cut_lineage(ratings_of(spark, data_dir))
-    best = ops.best_match(ops.user_similarity(ratings))
+    best = cut_lineage(ops.nearest_users(ratings))
     out = target or job_path(spark, "film_recommendation_report")
     _report(ratings, best, catalog_of(spark, data_dir)).write.parquet(out)
     return spark.read.parquet(out)
@@ -143,8 +148,7 @@ def film_recommendation_report(spark: SparkSession, data_dir: str, target: str |
 def recommend_for_target(spark: SparkSession, data_dir: str, target: str = DEFAULT_USER) -> DataFrame:
     """The report rows of one user, comparing that user with all others in one job."""
     ratings = ratings_of(spark, data_dir)
-    sim = ops.target_similarity(ratings, target)
-    best = ops.best_match(sim)
+    best = best_matches(ops.target_similarity(ratings, target))
     return _report(ratings, best, catalog_of(spark, data_dir))
 
 
@@ -153,7 +157,7 @@ def recommend_targets(ratings: DataFrame, targets: DataFrame, catalog: DataFrame
 
     Only the targets' ratings drive the item join, so the cost follows the targets.
     """
-    best = ops.best_match(ops.targets_similarity(ratings, targets))
+    best = best_matches(ops.targets_similarity(ratings, targets))
     return _report(ratings, best, catalog, k)
 
 

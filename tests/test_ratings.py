@@ -131,3 +131,11 @@ def test_recommend_targets_equals_full_report_rows(spark):
     targets = spark.createDataFrame([("u02",), ("u07",)], "user_name string")
     some = recommend_targets(df, targets, catalog)
     assert sorted(tuple(r) for r in some.collect()) == sorted(tuple(r) for r in full.collect())
+
+
+def test_nearest_users_equals_best_match_of_similarity(spark):
+    for seed in (21, 22):
+        df = spark.createDataFrame(random_ratings(seed), SCHEMA)
+        a = sorted(tuple(r) for r in ops.nearest_users(df, hot_raters=3).collect())
+        b = sorted(tuple(r) for r in ops.best_match(ops.user_similarity(df)).collect())
+        assert a == b
