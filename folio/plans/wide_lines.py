@@ -56,3 +56,37 @@ def recommend_from_wide_lines(spark: SparkSession, data_dir: str, k: int = 5) ->
     """Five unseen titles per person, straight from the wide files."""
     ratings = ops.long_ratings(ops.unpivot_pairs(_cells(spark, data_dir)))
     return recommend_ratings(ratings, k)
+
+
+# DuckDB statements over the tables by name, stating what the jobs above return.
+
+SCAN_RAGGED_CSV_SQL = r"""
+SELECT file_name, line_no, cells, CAST(len(cells) AS INTEGER) AS n_cells FROM (
+  SELECT file_name, line_no,
+    list_transform(regexp_extract_all(',' || regexp_replace(line, '^\x{FEFF}', ''), ',("(?:[^"]|"")*"|[^,]*)', 1),
+      lambda c: CASE WHEN regexp_matches(c, '^"(?:[^"]|"")*"$') THEN replace(c[2:-2], '""', '"') ELSE c END) AS cells
+  FROM rating_lines)
+"""
+
+_CHECKED = rf"""
+SELECT *, list_transform(list_filter(cells, lambda c, i: i > 1 AND i % 2 = 1),
+                         lambda c: regexp_replace(c, '^[\t-\r\x1c-\x20\x{{85}}\p{{Z}}]+|[\t-\r\x1c-\x20\x{{85}}\p{{Z}}]+$', '', 'g'))
+         AS ratings,
+       list_filter(cells, lambda c, i: i > 1 AND i % 2 = 0) AS titles
+FROM ({SCAN_RAGGED_CSV_SQL})
+"""
+
+RATING_LINE_VALIDATION_SQL = f"""
+SELECT file_name, line_no, CASE WHEN (n_cells - 1) % 2 = 1 THEN 'missing_rating' ELSE 'bad_rating' END AS reason
+FROM ({_CHECKED})
+WHERE (n_cells - 1) % 2 = 1 OR len(list_filter(ratings, lambda r: NOT regexp_matches(r, '^[+-]?[0-9]+$'))) > 0
+"""
+
+UNPIVOT_PAIRS_SQL = f"""
+SELECT file_name, line_no, CAST(pos AS INTEGER) AS pos, cells[1] AS person, lower(titles[pos]) AS title,
+       TRY_CAST(ratings[pos] AS INTEGER) AS rating
+FROM (SELECT *, unnest(range(1, len(titles) + 1)) AS pos FROM ({_CHECKED})
+      WHERE (n_cells - 1) % 2 = 0 AND len(list_filter(ratings, lambda r: NOT regexp_matches(r, '^[+-]?[0-9]+$'))) = 0)
+"""
+
+WIDE_RATINGS_CONVERSION_SQL = UNPIVOT_PAIRS_SQL

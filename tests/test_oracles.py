@@ -2,7 +2,7 @@
 
 import pytest
 
-from folio.plans import films, library, snapshot, stored
+from folio.plans import films, library, snapshot, stored, wide_lines
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -44,6 +44,10 @@ CASES = {
     "drop_tokens_containing": (stored.drop_tokens_containing, stored.DROP_TOKENS_CONTAINING_SQL),
     "doc_word_count": (stored.doc_word_count, stored.DOC_WORD_COUNT_SQL),
     "scan_paged_documents": (stored.scan_paged_documents, stored.SCAN_PAGED_DOCUMENTS_SQL),
+    "scan_ragged_csv": (wide_lines.scan_ragged_csv, wide_lines.SCAN_RAGGED_CSV_SQL),
+    "rating_line_validation": (wide_lines.rating_line_validation, wide_lines.RATING_LINE_VALIDATION_SQL),
+    "unpivot_pairs": (wide_lines.unpivot_pairs, wide_lines.UNPIVOT_PAIRS_SQL),
+    "wide_ratings_conversion": (wide_lines.wide_ratings_conversion, wide_lines.WIDE_RATINGS_CONVERSION_SQL),
 }
 
 
