@@ -60,3 +60,23 @@ def in_filter(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 def held_out(column: str, folds: int, fold: int) -> Column:
     """True where the CRC-32 of an id written as text leaves ``fold`` modulo ``folds``."""
     return F.coalesce(F.crc32(F.col(column).cast("string")) % folds == fold, F.lit(False))
+
+
+def labelled(docs: DataFrame, labels: DataFrame, label: str, limit: int, folds: int = 5, fold: int = 0) -> DataFrame:
+    """Texts with a 0/1 ``label`` to learn from: ``doc_id, text, label``, about ``limit`` rows at most.
+
+    Rows of the held-out fold are left out. Above ``limit`` a share of the ids is taken by
+    their hash, so the choice is the same in every run.
+    """
+    known = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out("doc_id", folds, fold))
+             .select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label")))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
+        F.broadcast(thinned(known, "doc_id", limit)), "doc_id")
+
+
+def thinned(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """About ``limit`` of the rows, chosen by the hash of ``key``; all of them if there are no more."""
+    count = rows.count()
+    if count <= limit:
+        return rows
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int((1 << 30) * limit / count))

@@ -106,3 +106,12 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
 def signed(values: np.ndarray) -> pa.Array:
     """Unsigned hashes as the signed 64-bit integers Spark stores."""
     return pa.array(values.view(np.int64))
+
+
+_LETTERS = np.zeros(256, bool)
+_LETTERS[65:91] = _LETTERS[97:123] = _LETTERS[128:] = True
+
+
+def letter_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of letters; any character beyond ASCII counts as one."""
+    return runs(_LETTERS[data], offsets)
