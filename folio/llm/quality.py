@@ -158,24 +158,26 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", limi
     return model.fit(x, bag, y)
 
 
-def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
-    """``doc_id, score`` of every row: how likely its quality label is 1, from its whole text.
+def with_quality(docs: DataFrame, model: AttentionModel, carried: str = "*") -> DataFrame:
+    """``row, score`` for every row: how likely its quality label is 1, from its whole text.
 
-    Null and empty texts are scored as one empty passage. Other columns are not read.
+    ``row`` holds the ``carried`` columns unchanged, by default all. Null and empty texts are
+    scored as one empty passage.
     """
+    rows = docs.select(F.struct(carried).alias("row"), "text")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in words.slices(batch.column("text")):
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(offsets) - 1),
+                yield pa.RecordBatch.from_arrays([batch.column("row").slice(row, len(offsets) - 1),
                                                   pa.array(model.score(*passages(data, offsets)))],
-                                                 names=["doc_id", "score"])
-    return map_arrow(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run,
-                     "doc_id long, score double")
+                                                 names=["row", "score"])
+    return map_arrow(rows, run, rows.drop("text").withColumn("score", F.lit(0.0)).schema)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every stored document, learned from the labels outside the held-out fifth."""
     docs = documents(spark, data_dir)
-    scored = score_quality(docs, fit_quality(docs, read_table(spark, data_dir, "labels")))
-    return scored.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score",
+    scored = with_quality(docs, fit_quality(docs, read_table(spark, data_dir, "labels")), "doc_id")
+    return scored.select("row.doc_id", "score").select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
