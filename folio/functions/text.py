@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 WHITE_SPACE = r"[\t-\r\x1c-\x20\x85\p{Z}]"
 WHITE_SPACE_RUN = WHITE_SPACE + "+"
 
-# Line separators of plain-text documents, longest first so CRLF is one break.
-LINE_BREAK = r"(?:\r\n|\r|\n)"
+# Line separators of plain-text documents; atomic, so that CRLF is always one break.
+LINE_BREAK = r"(?>\r\n|\r|\n)"
 
 # Characters whose presence marks a fragment as markup rather than prose.
 MARKUP_CHARS = "<>&/"

@@ -32,14 +32,3 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     picked = df.groupBy(*keys).agg(F.max(packed).alias("_latest"))
     return picked.select(*keys, *[F.col("_latest")[c].alias(c) for c in columns])
 
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-spread rows over the cluster when they come from fewer files than it has cores.
-
-    Parsing and decoding are per row and CPU-bound; a table stored as a few files would
-    otherwise be handled by a few tasks. Large inputs already have enough files and are
-    left as they are, so their bodies are not shuffled. The file listing is metadata
-    only: nothing is executed to decide.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target, key) if len(df.inputFiles()) < target else df

@@ -229,21 +229,11 @@ def unseen_items(best: DataFrame, ratings: DataFrame) -> DataFrame:
 def recommend(best: DataFrame, ratings: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best-rated unseen items of each user's best match (rating desc, item asc).
 
-    The user has rated exactly ``n_common`` of the match's items, so the match's first
-    ``k + n_common`` items in that order always hold the answer; only those are joined.
-    Only users who are someone's match are ranked; a user's clean ratings hold one row
-    per title, so each ranking window is bounded by the catalog, not by event volume.
+    Items without a rating are never recommended, though they count as seen.
     Columns: user_name, other_name, rank, item, rating.
     """
-    matches = best.select("other_name").distinct()
-    theirs = with_rank(ratings.select(F.col("user_name").alias("other_name"), "item", "rating")
-                       .join(matches, "other_name", "left_semi"),
-                       ["other_name"], [F.col("rating").desc(), F.col("item").asc()], "their_rank")
-    cand = best.select("user_name", "other_name", "n_common").join(theirs, "other_name") \
-        .filter(F.col("their_rank") <= F.col("n_common") + k)
-    seen = ratings.select("user_name", "item")
-    unseen = cand.join(seen, ["user_name", "item"], "left_anti")
-    ranked = top_k(unseen, ["user_name"], [F.col("their_rank").asc()], k)
+    unseen = unseen_items(best, ratings).filter(F.col("rating").isNotNull())
+    ranked = top_k(unseen, ["user_name"], [F.col("rating").desc(), F.col("item").asc()], k)
     return ranked.select("user_name", "other_name", F.col("rank").cast("int").alias("rank"), "item", "rating")
 
 

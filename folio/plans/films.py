@@ -105,7 +105,7 @@ def best_matches(similarity: DataFrame) -> DataFrame:
 
 def recommend_ratings(ratings: DataFrame, k: int = 5) -> DataFrame:
     """The neighbour recommender over any clean (user_name, item, rating) table."""
-    best = cut_lineage(ops.nearest_users(ratings))
+    best = cut_lineage(ops.nearest_users(ratings.filter(F.col("rating").isNotNull())))
     return ops.recommend(best, ratings, k)
 
 

@@ -125,7 +125,7 @@ def write_csv(spark: SparkSession, data_dir: str, target: str | None = None) ->
     latest = ops.latest_readings(_readings(spark, data_dir))
     path = target or job_path(spark, "write_csv")
     C.write_csv(latest, path)
-    return C.read_csv_typed(spark, path, latest.schema)
+    return C.read_csv_typed(spark, path, latest.schema, null_value="\x00")
 
 
 def region_daily_increase(spark: SparkSession, data_dir: str) -> DataFrame:

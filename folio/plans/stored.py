@@ -147,7 +147,8 @@ FROM corpus_files WHERE suffix(path, '.txt'))"""
 
 _WS = r"[\t-\r\x1c-\x20\x{85}\p{Z}]+"
 
-_BODY = r"regexp_extract(text, '(?s)^(?:[^\r\n]*(?:\r\n|\r|\n)){8}(.*)$', 1)"
+_BODY = r"""CASE WHEN len(regexp_extract_all(text, '\r\n|\r|\n')) < 8 THEN ''
+  ELSE regexp_extract(text, '(?s)^(?:[^\r\n]*(?:\r\n|\r|\n)){8}(.*)$', 1) END"""
 
 SCAN_TEXT_CORPUS_SQL = f"SELECT corpus, path, text, CAST(length(text) AS INTEGER) AS n_chars FROM {_TEXTS}"
 

@@ -14,9 +14,12 @@ ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _QUOTING = {"quote": '"', "escape": '"'}
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV folder with column types inferred from the data (RFC 4180 quoting)."""
-    return spark.read.csv(path, header=True, inferSchema=True, multiLine=True,
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """A headed CSV folder with column types inferred from the data (RFC 4180 quoting).
+
+    Set ``multi_line`` if fields may hold line ends; each file is then read by one task.
+    """
+    return spark.read.csv(path, header=True, inferSchema=True, multiLine=multi_line,
                           timestampFormat=ISO_TIMESTAMP, **_QUOTING)
 
 
@@ -24,16 +27,28 @@ def _null_if_blank_or_nan(c: Column) -> Column:
     return F.when(c.isNull() | (c == "") | (F.lower(c) == "nan"), F.lit(None)).otherwise(c)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: Ty.StructType) -> DataFrame:
+def _exact_names(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` that tells upper from lower case in column names."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.caseSensitive", True)
+    return session
+
+
+def read_csv_typed(spark: SparkSession, path: str, schema: Ty.StructType, null_value: str = "",
+                   multi_line: bool = False) -> DataFrame:
     """A headed CSV folder read under ``schema``; the header must name its columns in order.
 
     Fields are read as text and cast, so empty fields and NaN become null and 64-bit
-    integers stay exact. A header with other names or another order fails the read
-    (Spark compares names ignoring case unless ``spark.sql.caseSensitive`` is set).
+    integers stay exact. A header with other names (case included) or another order fails
+    the read. ``null_value`` marks missing strings; one that can't occur keeps quoted empty
+    strings apart from missing ones. Set ``multi_line`` if fields may hold line ends.
     """
     as_text = Ty.StructType([Ty.StructField(f.name, Ty.StringType(), True) for f in schema.fields])
-    raw = spark.read.csv(path, header=True, schema=as_text, enforceSchema=False, mode="FAILFAST",
-                         multiLine=True, timestampFormat=ISO_TIMESTAMP, **_QUOTING)
+    raw = _exact_names(spark).read.csv(path, header=True, schema=as_text, enforceSchema=False, mode="FAILFAST",
+                         multiLine=multi_line, nullValue=null_value, timestampFormat=ISO_TIMESTAMP, **_QUOTING)
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
@@ -56,7 +71,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
      .option("header", True)
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
-     .option("timestampFormat", ISO_TIMESTAMP)
+     .option("timestampFormat", ISO_TIMESTAMP).option("timeZone", "UTC")
      .option("quote", '"').option("escape", '"')
      .csv(path))
 

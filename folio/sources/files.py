@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions import text as T
-from folio.operators.common import spread
 from folio.session import ship_package
 
 FORM_FEED = "\x0c"
@@ -71,10 +70,9 @@ def scan_zip_members(files: DataFrame, suffix: str = ".txt", archive_suffix: str
     """One document per ``.txt`` member of every archive: corpus, path, member, text.
 
     Archives are expanded on the workers; member bytes go back to the JVM for decoding.
-    Each archive is one row, so the members are spread out again before heavy work.
     """
     ship_package(files.sparkSession)
-    members = (spread(files.filter(F.col("path").endswith(archive_suffix)).select("path", "content"), "path")
+    members = (files.filter(F.col("path").endswith(archive_suffix)).select("path", "content")
                .mapInArrow(_zip_batches(suffix), "path string, member string, content binary"))
     return members.select(T.directory_of("path").alias("corpus"), "path", "member",
                           F.decode("content", "UTF-8").alias("text"))
@@ -105,7 +103,7 @@ def scan_paged_documents(files: DataFrame, suffix: str = ".pages", decoder=None)
     """
     if decoder is not None:
         ship_package(files.sparkSession)
-        pages = (spread(files.filter(F.col("path").endswith(suffix)).select("path", "content"), "path")
+        pages = (files.filter(F.col("path").endswith(suffix)).select("path", "content")
                  .mapInArrow(_decoded_pages(decoder), "path string, pages array<string>"))
         return pages.select(T.directory_of("path").alias("corpus"), "path",
                             F.posexplode("pages").alias("_p", "text")) \

@@ -3,9 +3,9 @@
 Without a transactional table format on the classpath, a MERGE is emulated the usual
 Spark way: combine the current version with the new rows (anti-join + union, or a
 re-aggregation), cut the lineage, and write the result as the next ``version=N``
-partition with dynamic partition overwrite. Writing version N again (a replayed
+folder. Writing version N again (a replayed
 batch, a job resumed after a stop) replaces it instead of adding rows, so every
-step is idempotent. Readers take the greatest committed version.
+step is idempotent. Readers take the greatest committed version, also when it is empty.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from folio.session import cut_lineage
@@ -31,30 +30,26 @@ class KeyedTable:
         self.path = path
         self.keys = list(keys)
 
-    def _all(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
-
     def current_version(self) -> int:
-        """The greatest committed version, 0 when the table is empty or missing.
+        """The greatest committed version, 0 when the table is missing.
 
         Found from the file listing alone; no data is read.
         """
-        df = self._all()
-        if df is None:
+        try:
+            files = self.spark.read.parquet(self.path).inputFiles()
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return 0
-        found = [int(m.group(1)) for f in df.inputFiles() if (m := _VERSION_DIR.search(f))]
-        return max(found, default=0)
+        return max((int(m.group(1)) for f in files if (m := _VERSION_DIR.search(f))), default=0)
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        """Rows of ``version`` (default: the latest), without the version column."""
-        df = self._all()
-        if df is None:
-            return None
+        """Rows of ``version`` (default: the latest), None when nothing was committed."""
         v = self.current_version() if version is None else version
-        return df.filter(F.col(VERSION) == v).drop(VERSION)
+        return self.spark.read.parquet(self._folder(v)) if v else None
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{VERSION}={version}"
 
     def read_or_empty(self, schema) -> DataFrame:
         """The latest rows, or an empty frame of ``schema`` when nothing was committed."""
@@ -68,9 +63,7 @@ class KeyedTable:
         overwrite a path it is reading; ``reads_self=False`` skips that copy.
         """
         staged = cut_lineage(rows) if reads_self else rows
-        (staged.withColumn(VERSION, F.lit(version)).write
-         .option("partitionOverwriteMode", "dynamic").mode("overwrite")
-         .partitionBy(VERSION).parquet(self.path))
+        staged.write.mode("overwrite").parquet(self._folder(version))
         return self.read(version)
 
     def upsert(self, rows: DataFrame, version: int | None = None,

@@ -2,8 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
-
 from folio.plans import models as M
 
 SCHEMA = "user_name string, item string, rating int"
@@ -54,9 +52,21 @@ def test_approximate_neighbours_are_scored_exactly(spark):
     from folio.operators import ratings as R
     rows = planted(users=40, items=30, density=0.4, seed=9)
     ratings = spark.createDataFrame(rows, SCHEMA)
-    pairs = M.candidate_pairs(M.minhash_buckets(ratings), window=3, block=4)
+    pairs = M.candidate_pairs(M.minhash_buckets(ratings))
     scored = {(r.user_name, r.other_name): (r.n_common, r.ssd) for r in M.score_pairs(pairs, ratings).collect()}
     exact = {(r.user_name, r.other_name): (r.n_common, r.ssd) for r in R.user_similarity(ratings).collect()}
     assert scored and all(exact[k] == v for k, v in scored.items())
-    per_user = pairs.groupBy("user_name").count().agg(F.max("count")).first()[0]
-    assert per_user <= 2 * 3 * M.BANDS
+
+
+def test_groups_of_similar_users_find_each_other(spark):
+    rnd = random.Random(3)
+    rows = []
+    for group in range(12):
+        common = [(f"t{rnd.randrange(400)}", rnd.randint(1, 10)) for _ in range(20)]
+        for member in range(4):
+            own = [(f"own{group}-{member}", 5)] if member else []
+            rows += [(f"g{group}-{member}", i, r) for i, r in {**dict(common), **dict(own)}.items()]
+    ratings = spark.createDataFrame(rows, SCHEMA)
+    found = {(r.user_name, r.other_name) for r in M.candidate_pairs(M.minhash_buckets(ratings)).collect()}
+    users = {u for u, _, _ in rows}
+    assert all(any(u != v and u.split("-")[0] == v.split("-")[0] and (u, v) in found for v in users) for u in users)

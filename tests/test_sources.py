@@ -102,3 +102,28 @@ def test_paged_documents_with_a_decoder(spark):
     got = sorted((r.page_no, r.text) for r in S.scan_paged_documents(
         files, decoder=lambda b: b.decode().split("|")).collect())
     assert got == [(1, "one"), (2, "two"), (3, ""), (4, "")]
+
+
+def test_csv_header_case_and_empty_strings(spark, tmp_path):
+    import pytest
+    from pyspark.sql import types as Ty
+
+    from folio.sources import csv as C
+
+    df = spark.createDataFrame([("", 1), (None, 2), ("x", 3)], "a string, b long")
+    C.write_csv(df, f"{tmp_path}/t")
+    back = C.read_csv_typed(spark, f"{tmp_path}/t", df.schema, null_value="\x00")
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == [("", 1), (None, 2), ("x", 3)]
+    other = Ty.StructType([Ty.StructField("A", Ty.StringType()), Ty.StructField("b", Ty.LongType())])
+    with pytest.raises(Exception):
+        C.read_csv_typed(spark, f"{tmp_path}/t", other).collect()
+
+
+def test_keyed_table_keeps_empty_versions(spark, tmp_path):
+    from folio.sources.tables import KeyedTable
+
+    table = KeyedTable(spark, f"{tmp_path}/keyed", ["k"])
+    rows = spark.createDataFrame([(1, "a")], "k long, v string")
+    assert table.upsert(rows.limit(0)).count() == 0
+    assert table.upsert(rows).count() == 1
+    assert table.commit(rows.limit(0), 3).count() == 0 and table.read().count() == 0

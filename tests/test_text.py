@@ -123,3 +123,18 @@ def test_rank_spread_equals_window_rank(spark):
     a = sorted(tuple(r) for r in rank_spread(df, ["corpus"], order, partitions=7).collect())
     b = sorted(tuple(r) for r in with_rank(df, ["corpus"], order).collect())
     assert a == b
+
+
+def test_skip_lines_counts_every_kind_of_line_end_once(spark):
+    import itertools
+    import re
+
+    from folio.functions.text import skip_lines
+
+    texts = ["".join(f"{i}{end}" for i, end in enumerate(ends)) + tail
+             for n in range(10) for ends in [("\r\n",) * n, ("\n",) * n, ("\r",) * n, tuple(itertools.islice(
+                 itertools.cycle(["\r\n", "\r", "\n", "\r\n"]), n))] for tail in ("", "e\r\nf")]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", skip_lines("t", 8)).collect()
+    for text, body in got:
+        ends = [m.end() for m in re.finditer("\r\n|\r|\n", text)]
+        assert body == (text[ends[7]:] if len(ends) >= 8 else "")

@@ -53,3 +53,14 @@ def test_wide_line_keeps_every_cell(spark):
 def test_oversized_rating_does_not_fail(spark):
     pairs = ops.unpivot_pairs(_cells(spark, ["p,A,99999999999,B,3"])).collect()
     assert [(r.title, r.rating) for r in pairs] == [("a", None), ("b", 3)]
+
+
+def test_oversized_rating_does_not_pair_everyone(spark):
+    from folio.operators import wide
+    from folio.plans.films import recommend_ratings
+
+    cells = spark.createDataFrame([("f", 1, ["a", "x", "5"]), ("f", 2, ["b", "x", "99999999999", "w", "9"]),
+                                   ("f", 3, ["c", "x", "5", "y", "7"])],
+                                  "file_name string, line_no int, cells array<string>")
+    got = recommend_ratings(wide.long_ratings(wide.unpivot_pairs(cells))).collect()
+    assert [(r.user_name, r.other_name, r["item"]) for r in got] == [("a", "c", "y")]
