@@ -11,24 +11,21 @@ from folio.llm.common import store
 def components(links: DataFrame, a: str, b: str) -> DataFrame:
     """``node, label`` for every node of a link; ``label`` is the smallest node of its component.
 
-    Each step gives every node the smallest label among its neighbours and then the label
-    of that label, so paths halve and a component of diameter ``d`` takes about ``log d``
-    steps. Links stay in tables throughout. Nulls link with nothing.
+    Each step replaces every node by its smallest neighbour (or itself) and drops the links
+    that this closes, so the link table shrinks until it is empty. Links stay in tables
+    throughout. Nulls link with nothing.
     """
-    edges = store(links.where(F.col(a) != F.col(b)).select(F.explode(F.array(
-        F.struct(F.col(a).alias("node"), F.col(b).alias("other")),
-        F.struct(F.col(b).alias("node"), F.col(a).alias("other")))).alias("e")).select("e.*").distinct(), "links")
-    labels = edges.groupBy("node").agg(F.min("other").alias("label")) \
-        .select("node", F.least("node", "label").alias("label"))
-    while True:
-        labels = store(labels, "labels")
-        near = (edges.join(labels.select(F.col("node").alias("other"), "label"), "other")
-                .groupBy("node").agg(F.min("label").alias("near")))
-        best = labels.join(near, "node").select("node", F.col("label").alias("old"),
-                                                F.least("label", "near").alias("label"))
-        up = labels.select(F.col("node").alias("label"), F.col("label").alias("above"))
-        moved = store(best.join(up, "label", "left")
-                      .select("node", "old", F.least("label", F.coalesce("above", "label")).alias("label")), "labels")
-        labels = moved.select("node", "label")
-        if moved.where("label != old").isEmpty():
-            return labels
+    links = store(links.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+                  .distinct(), "links")
+    labels = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node"))
+    while not links.isEmpty():
+        # The smallest neighbour of the larger end of a link; a node without smaller ones stays.
+        least = store(links.groupBy("b").agg(F.min("a").alias("to")).withColumnRenamed("b", "node"), "smallest")
+        labels = store(labels.join(least.withColumnRenamed("node", "label"), "label", "left")
+                       .select("node", F.coalesce("to", "label").alias("label")), "labels")
+        moved = (links.join(least.select(F.col("node").alias("a"), F.col("to").alias("left")), "a", "left")
+                 .join(least.select(F.col("node").alias("b"), F.col("to").alias("right")), "b")
+                 .select(F.coalesce("left", "a").alias("a"), F.col("right").alias("b")))
+        links = store(moved.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                      .distinct(), "links")
+    return labels
