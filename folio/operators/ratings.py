@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from folio.functions import text as T
 from folio.operators.common import broadcast_if_small, latest_by
-from folio.operators.ranking import top_k, with_rank
+from folio.operators.ranking import by_count, top_k, with_rank
 from folio.session import cut_lineage
 
 # Items rated by more users than this are split into salted sub-joins when pairing users.
@@ -176,6 +176,21 @@ def nearest_users(ratings: DataFrame, hot_raters: int = HOT_ITEM_RATERS) -> Data
                        F.col("_b.ssd").alias("ssd"), _score())
 
 
+def item_cooccurrence(ratings: DataFrame, k: int = 5, hot_user_items: int = HOT_ITEM_RATERS) -> DataFrame:
+    """For every item the ``k`` others that most users rated as well: item, rank, other_item, n_users.
+
+    Ties go to the smaller title. It is the pairing of users with the roles swapped: items
+    meet in their common users, and the items of a very active user are split over tasks.
+    """
+    swapped = ratings.select(F.col("item").alias("user_name"), F.col("user_name").alias("item"), "rating")
+    mirrored, ids = _pair_totals(swapped, hot_user_items)
+    named = mirrored.join(ids.select(F.col("uid").alias("o"), F.col("user_name").alias("other_item")), "o")
+    best = top_k(named.select("u", "other_item", F.col("n_common").alias("n_users")), ["u"],
+                 by_count("n_users", "other_item"), k)
+    return best.join(ids.select(F.col("uid").alias("u"), F.col("user_name").alias("item")), "u") \
+        .select("item", "rank", "other_item", "n_users")
+
+
 def target_similarity(ratings: DataFrame, target: str) -> DataFrame:
     """Similarity of one user with every other user who shares an item with them.
 

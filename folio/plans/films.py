@@ -161,6 +161,26 @@ def recommend_targets(ratings: DataFrame, targets: DataFrame, catalog: DataFrame
     return _report(ratings, best, catalog, k)
 
 
+def recommend_active_users(spark: SparkSession, data_dir: str, targets: DataFrame | None = None,
+                           k: int = 5) -> DataFrame:
+    """``recommend`` for the users in ``targets`` (column user_name), each compared with all users.
+
+    Without a list it serves every account with an event in the last seven days of the table.
+    """
+    events = _events(spark, data_dir)
+    if targets is None:
+        latest = events.agg(F.max("rated_at").alias("latest"))
+        targets = events.join(F.broadcast(latest), F.col("rated_at") > F.col("latest") - F.expr("INTERVAL 168 HOURS"))
+    ratings = cut_lineage(ratings_of(spark, data_dir))
+    best = cut_lineage(best_matches(ops.targets_similarity(ratings, targets)))
+    return ops.recommend(best, ratings, k).select("user_name", "other_name", "rank", "item", "rating")
+
+
+def title_cooccurrence(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For every title the ``k`` others that most of its raters rated too."""
+    return ops.item_cooccurrence(ratings_of(spark, data_dir), k)
+
+
 def title_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raters, mean rating and catalog films per title."""
     return ops.title_popularity(ratings_of(spark, data_dir), catalog_of(spark, data_dir))
@@ -272,3 +292,18 @@ SELECT user_name, count(*) AS n_rows, count(DISTINCT rating_id) AS n_events,
   min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at
 FROM film_ratings GROUP BY user_name
 """
+
+TITLE_COOCCURRENCE_SQL = f"""
+WITH pairs AS (
+  SELECT a.item, b.item AS other_item, count(*) AS n_users
+  FROM {_R} a JOIN {_R} b ON a.user_name = b.user_name AND a.item <> b.item GROUP BY 1, 2)
+SELECT item, CAST(row_number() OVER (PARTITION BY item ORDER BY n_users DESC, other_item) AS INTEGER) AS rank,
+       other_item, n_users
+FROM pairs QUALIFY rank <= 5
+"""
+
+RECOMMEND_ACTIVE_USERS_SQL = f"""
+SELECT * FROM ({RECOMMEND_SQL}) WHERE user_name IN (
+  SELECT user_name FROM film_ratings
+  WHERE rated_at > (SELECT max(rated_at) FROM film_ratings) - INTERVAL 168 HOURS)
+"""

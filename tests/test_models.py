@@ -70,3 +70,11 @@ def test_groups_of_similar_users_find_each_other(spark):
     found = {(r.user_name, r.other_name) for r in M.candidate_pairs(M.minhash_buckets(ratings)).collect()}
     users = {u for u, _, _ in rows}
     assert all(any(u != v and u.split("-")[0] == v.split("-")[0] and (u, v) in found for v in users) for u in users)
+
+
+def test_name_ids_follow_name_order_in_any_partitioning(spark):
+    names = spark.createDataFrame([(f"n{i % 50:02d}",) for i in range(200)] + [(None,)], "user_name string")
+    expected = {f"n{i:02d}": i for i in range(50)}
+    for parts in (1, 7):
+        ids = M.index_names(names.repartition(parts), "user_name", "uid")
+        assert {r.user_name: r.uid for r in ids.collect()} == expected

@@ -33,6 +33,8 @@ CASES = {
     "enrich_recommendations": (films.enrich_recommendations, films.ENRICH_RECOMMENDATIONS_SQL),
     "film_recommendation_report": (films.film_recommendation_report, films.FILM_RECOMMENDATION_REPORT_SQL),
     "recommend_for_target": (films.recommend_for_target, films.RECOMMEND_FOR_TARGET_SQL),
+    "recommend_active_users": (films.recommend_active_users, films.RECOMMEND_ACTIVE_USERS_SQL),
+    "title_cooccurrence": (films.title_cooccurrence, films.TITLE_COOCCURRENCE_SQL),
     "title_popularity": (films.title_popularity, films.TITLE_POPULARITY_SQL),
     "user_activity_profile": (films.user_activity_profile, films.USER_ACTIVITY_PROFILE_SQL),
     "crawl_latest_pages": (library.crawl_latest_pages, library.CRAWL_LATEST_PAGES_SQL),

@@ -139,3 +139,17 @@ def test_nearest_users_equals_best_match_of_similarity(spark):
         a = sorted(tuple(r) for r in ops.nearest_users(df, hot_raters=3).collect())
         b = sorted(tuple(r) for r in ops.best_match(ops.user_similarity(df)).collect())
         assert a == b
+
+
+def test_item_cooccurrence_counts_common_users(spark):
+    rows = random_ratings(31)
+    held = {}
+    for user, item, _ in rows:
+        held.setdefault(item, set()).add(user)
+    expected = set()
+    for item, users in held.items():
+        others = sorted((-len(users & held[o]), o) for o in held if o != item and users & held[o])
+        expected |= {(item, rank, o, -n) for rank, (n, o) in enumerate(others[:5], 1)}
+    df = spark.createDataFrame(rows, SCHEMA)
+    for hot in (3, 2000):
+        assert {tuple(r) for r in ops.item_cooccurrence(df, hot_user_items=hot).collect()} == expected
