@@ -70,6 +70,24 @@ def test_near_copies_match_brute_force(spark):
     assert jaccard.similarity_classes(table(spark, rows).limit(0)).count() == 0
 
 
+def test_later_rounds_lose_no_link(spark, monkeypatch):
+    """Few pivots and short region lists: most links are found between members outside the bulk."""
+    monkeypatch.setattr(jaccard, "PIVOTS", 2)
+    monkeypatch.setattr(jaccard, "FIRST_REGIONS", 3)
+    rnd = random.Random(8)
+    words = prose(200, 60).split()
+    rows = []
+    for family in range(12):  # families share one opening; copies within a family are close
+        own = words[:rnd.randint(20, 45)] + prose(300 + family, 30).split()
+        for _ in range(rnd.randint(1, 6)):
+            copy = list(own)
+            copy[rnd.randrange(len(own))] = "w%d" % rnd.randrange(10 ** 6)
+            copy[-1] = "w%d" % rnd.randrange(10 ** 6)
+            rows.append((len(rows), " ".join(copy)))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similarity_classes(table(spark, rows)).collect()}
+    assert got == brute_components(rows)
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (None, 3)], "a long, b long")
     got = dict(map(tuple, components(links, "a", "b").collect()))
