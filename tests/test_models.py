@@ -58,6 +58,15 @@ def test_approximate_neighbours_are_scored_exactly(spark):
     assert scored and all(exact[k] == v for k, v in scored.items())
 
 
+def test_every_user_gets_a_neighbour_as_near_as_the_nearest(spark):
+    from folio.operators import ratings as R
+    rnd = random.Random(4)
+    rows = [(f"u{u}", f"t{i}", rnd.randint(1, 10)) for u in range(80) for i in rnd.sample(range(150), rnd.randint(2, 40))]
+    ratings = spark.createDataFrame(rows + [("far", "t0", 1), ("alone", "unshared", 5)], SCHEMA)
+    found = {r.user_name: r.ssd for r in M.similar_users(ratings).collect()}
+    assert found == {r.user_name: r.ssd for r in R.best_match(R.user_similarity(ratings)).collect()}
+
+
 def test_groups_of_similar_users_find_each_other(spark):
     rnd = random.Random(3)
     rows = []
