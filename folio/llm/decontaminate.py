@@ -2,7 +2,8 @@
 
 A seed hashes the words at fixed positions of a short window and ignores the others, so a
 replaced word spoils only the seeds that look at it. Seeds that test items and documents
-share give alignments; these are verified word by word over the whole item.
+share give alignments; these are verified word by word. A document holds an item if most of the
+item's words are in place, or if a passage of it of some length is.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from folio.session import read_table
 
 # Word positions that each mask looks at.
 MASKS = ((0, 1, 2, 4, 7), (0, 2, 3, 5, 6), (0, 1, 4, 5, 8))
-# Share of an item's words that have to be in place.
+# Share of an item's words that have to be in place, or else the words of one passage with few replaced ones between.
 SHARE = 0.5
+PASSAGE, REPLACED = 13, 2
 
 
 def _seeds(wanted=None):
@@ -52,13 +54,22 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z\x{80}-\x{10FFFF}]+"), F.lit(0))
 
 
+def _longest_passage(same: Column, matched: Column) -> Column:
+    """The most words in place in a stretch with at most ``REPLACED`` replaced words."""
+    replaced = F.array_compact(F.transform(same, lambda s, i: F.when(~s, i)))
+    before = F.concat(F.array(F.lit(0)), F.transform(replaced, lambda at, i: at - i),
+                      F.array_repeat(matched, REPLACED + 1))
+    return F.array_max(F.zip_with(before, F.slice(before, REPLACED + 2, F.size(before)), lambda a, b: b - a))
+
+
 def overlaps(docs: DataFrame, items: DataFrame, share: float = SHARE) -> DataFrame:
-    """Documents that hold a test item: ``doc_id, item_id, word, matched, n_words``.
+    """Documents that hold a test item or a passage of one: ``doc_id, item_id, word, matched, n_words``.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``. Words are
     runs of letters in either case. A pair is returned once, at its best alignment, if at least
-    ``share`` of the item's words stand in place; ``word`` is where the item begins in the
-    document, which is negative if the document holds only its end. Null and empty texts, and
+    ``share`` of the item's words stand in place, or ``PASSAGE`` of them with no more than
+    ``REPLACED`` other words between; ``word`` is where the item begins in the document, which
+    is negative if the document holds only a later part. Null and empty texts, and
     items too short for every mask, match nothing. Rows with the same id count as one document.
     """
     spark = docs.sparkSession
@@ -77,10 +88,11 @@ def overlaps(docs: DataFrame, items: DataFrame, share: float = SHARE) -> DataFra
     same = F.zip_with(F.slice("held", (begin + 1).cast("int"), rest.cast("int")),
                       F.slice("asked", (skipped + 1).cast("int"), rest.cast("int")),
                       lambda a, b: F.coalesce(a == b, F.lit(False)))
+    matched = F.size(F.filter(same, lambda s: s))
     found = (hits.join(held, "id").join(asked, "item_id")
              .select(F.col("id").alias("doc_id"), "item_id", "word", F.size("asked").alias("n_words"),
-                     F.size(F.filter(same, lambda s: s)).alias("matched"))
-             .where(F.col("matched") >= share * F.col("n_words")))
+                     matched.alias("matched"), _longest_passage(same, matched).alias("passage"))
+             .where((F.col("matched") >= share * F.col("n_words")) | (F.col("passage") >= PASSAGE)))
     best = F.max(F.struct("matched", (-F.col("word")).alias("early"), "n_words")).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", (-F.col("best.early")).alias("word"), "best.matched", "best.n_words")

@@ -104,6 +104,18 @@ def test_benchmark_passages_survive_replaced_words(spark):
     assert found == {(1, 7): (120, 30), (2, 7): (120, 25), (6, 7): (-5, 25)}
 
 
+def test_passages_of_long_benchmark_items_are_found(spark):
+    item = prose(60, 90).split()
+    third, changed = item[30:60], item[70:84]
+    changed[6] = "other"
+    docs = table(spark, [(1, f"{prose(61)} {' '.join(third)} {prose(62)}"), (2, f"{prose(63)} {' '.join(changed)}"),
+                         (3, f"{prose(64)} {' '.join(item[:9])} {prose(65)}")])
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (r.word, r.matched >= n) for r, n in
+             ((r, {1: 30, 2: 13}[r.doc_id]) for r in decontaminate.overlaps(docs, items).collect())}
+    assert found == {1: (90, True), 2: (50, True)}
+
+
 def test_budget_goes_to_siblings_before_other_families(spark):
     children = spark.createDataFrame([("p", "a", 10.0, 1.0, 90.0), ("p", "b", 100.0, 1.0, 90.0), ("p", "c", 100.0, 3.0, 90.0),
                                       ("q", "d", 5.0, 1.0, 50.0)],
