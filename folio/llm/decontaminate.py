@@ -24,10 +24,20 @@ MASKS = ((0, 1, 2, 4, 7), (0, 2, 3, 5, 6), (0, 1, 4, 5, 8))
 # Share of an item's words that have to be in place, or else the words of one passage with few replaced ones between.
 SHARE = 0.5
 PASSAGE, REPLACED = 13, 2
+# Items of fewer words fit no mask; all their words together are their seed.
+SHORT = min(mask[-1] for mask in MASKS) + 1
+# Letters of scripts without spaces between words, each taken as a word; their punctuation is left out.
+UNSPACED = (r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+            r"|[\x{3000}-\x{303F}\x{FF00}-\x{FF0F}\x{FF1A}-\x{FF20}]")
 
 
-def _seeds(wanted=None):
-    """Seed hashes with the number of the first word they cover."""
+def _seeds(short, wanted=None):
+    """Seed hashes with the number of the first word they cover.
+
+    ``short`` lists the lengths of short items. Without ``wanted`` the texts are the items.
+    """
+    masks = [*enumerate(MASKS, 1), *((len(MASKS) + n, range(n)) for n in short)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in words.slices(batch.column("text")):
@@ -35,7 +45,7 @@ def _seeds(wanted=None):
                 hashes = words.span_hashes(data, starts, ends)
                 first = np.searchsorted(starts, offsets)
                 owner = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-                for number, mask in enumerate(MASKS, 1):
+                for number, mask in masks:
                     size = max(0, len(hashes) - mask[-1])
                     seed = np.full(size, number, np.uint64)
                     for at in mask:
@@ -43,6 +53,8 @@ def _seeds(wanted=None):
                     keep = owner[:size] == owner[mask[-1]:mask[-1] + size]
                     if wanted is not None:
                         keep &= in_filter(wanted.value, seed)
+                    elif number > len(MASKS):
+                        keep &= np.diff(first)[owner[:size]] == len(mask)
                     at = np.flatnonzero(keep)
                     yield pa.RecordBatch.from_arrays(
                         [words.signed(seed[at]), batch.column("id").take(pa.array(row + owner[at])),
@@ -54,6 +66,10 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z\x{80}-\x{10FFFF}]+"), F.lit(0))
 
 
+def _spaced(text: str) -> Column:
+    return F.regexp_replace(text, UNSPACED, " $1 ").alias("text")
+
+
 def _longest_passage(same: Column, matched: Column) -> Column:
     """The most words in place in a stretch with at most ``REPLACED`` replaced words."""
     replaced = F.array_compact(F.transform(same, lambda s, i: F.when(~s, i)))
@@ -69,16 +85,19 @@ def overlaps(docs: DataFrame, items: DataFrame, share: float = SHARE) -> DataFra
     runs of letters in either case. A pair is returned once, at its best alignment, if at least
     ``share`` of the item's words stand in place, or ``PASSAGE`` of them with no more than
     ``REPLACED`` other words between; ``word`` is where the item begins in the document, which
-    is negative if the document holds only a later part. Null and empty texts, and
-    items too short for every mask, match nothing. Rows with the same id count as one document.
+    is negative if the document holds only a later part. Items of fewer than ``SHORT`` words are
+    found where all their words stand in a row. A character of a script without spaces counts as
+    a word. Null and empty texts match nothing. Rows with the same id count as one document.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    items = items.select(F.col("item_id").cast("long").alias("id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("id"), _spaced("text"))
+    items = items.select(F.col("item_id").cast("long").alias("id"), _spaced("text"))
+    lengths = items.select(F.size(_words("text")).alias("n")).where(F.col("n").between(1, SHORT - 1)).distinct()
+    short = sorted(r["n"] for r in lengths.collect())
     schema = "seed long, id long, place long"
-    known = store(map_arrow(items, _seeds(), schema).distinct(), "benchmark-seeds")
+    known = store(map_arrow(items, _seeds(short), schema).distinct(), "benchmark-seeds")
     wanted = spark.sparkContext.broadcast(key_filter(known, "seed"))
-    hits = store(map_arrow(docs, _seeds(wanted), schema)
+    hits = store(map_arrow(docs, _seeds(short, wanted), schema)
                  .join(known.select("seed", F.col("id").alias("item_id"), F.col("place").alias("at")), "seed")
                  .select("id", "item_id", (F.col("place") - F.col("at")).alias("word")).distinct(), "seed-hits")
     held = (docs.join(hits.select("id").distinct(), "id", "left_semi").select("id", _words("text").alias("held")))

@@ -116,6 +116,15 @@ def test_passages_of_long_benchmark_items_are_found(spark):
     assert found == {1: (90, True), 2: (50, True)}
 
 
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    chinese = "春眠不觉晓，处处闻啼鸟。夜来风雨声，花落知多少。"
+    docs = table(spark, [(1, f"{prose(71)} Name the largest moon! {prose(72)}"), (2, f"古诗一首：{chinese}完"),
+                         (3, f"{prose(73)} name the moon"), (4, "今天天气很好。")])
+    items = spark.createDataFrame([(7, "name the largest moon"), (8, chinese)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.matched, r.n_words) for r in decontaminate.overlaps(docs, items).collect()}
+    assert found == {(1, 7, 4, 4), (2, 8, 20, 20)}
+
+
 def test_budget_goes_to_siblings_before_other_families(spark):
     children = spark.createDataFrame([("p", "a", 10.0, 1.0, 90.0), ("p", "b", 100.0, 1.0, 90.0), ("p", "c", 100.0, 3.0, 90.0),
                                       ("q", "d", 5.0, 1.0, 50.0)],
