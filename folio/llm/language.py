@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.llm import words
-from folio.llm.common import documents, held_out, map_arrow, thinned
+from folio.llm.common import documents, held_out, map_arrow
 
 FOLDS, FOLD = 3, 1
-# Documents that a model is fitted on at most.
-FIT_LIMIT = 6_000
+# About how many documents a model is fitted on, and how many of each language at least, if there are so many.
+FIT_LIMIT, LANGUAGE_LEAST = 6_000, 50
 BITS, ORDERS = 16, 3
 UNKNOWN = "und"
 
@@ -79,6 +79,22 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(rows, pa.binary())], names=["doc_id", "lang", "cells"])
 
 
+def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many of a task's texts each n-gram cell occurs."""
+    seen = np.zeros(1 << BITS, np.int64)
+    for batch in batches:
+        for _, data, offsets in words.slices(batch.column("text")):
+            points, first = letters(data, offsets)
+            found = list(grams(points, first))
+            for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
+                here = np.zeros(1 << BITS, bool)
+                for cells, valid in found:
+                    here[cells[a:b][valid[a:b]]] = True
+                seen += here
+    cell = np.flatnonzero(seen)
+    yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(seen[cell])], names=["cell", "n"])
+
+
 class LanguageModel:
     """Weights by n-gram cell and language, with IDF folded in, and a temperature."""
 
@@ -87,11 +103,9 @@ class LanguageModel:
         self.weights = np.zeros((1 << BITS, len(names)), np.float32)
         self.temperature = 1.0
 
-    def fit(self, texts: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, passes: int = 2, alpha: float = 0.5,
-            beta: float = 1.0, l1: float = 0.02, l2: float = 0.01, seed: int = 7) -> LanguageModel:
+    def fit(self, texts: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, idf: np.ndarray, passes: int = 2,
+            alpha: float = 0.5, beta: float = 1.0, l1: float = 0.02, l2: float = 0.01, seed: int = 7) -> LanguageModel:
         """FTRL-proximal over shuffled texts, each given as its cells and counts; a tenth only calibrates."""
-        seen = np.bincount(np.concatenate([c for c, _ in texts]), minlength=1 << BITS)
-        idf = np.log((len(texts) + 1) / (seen + 1)) + 1
         order = np.random.default_rng(seed).permutation(len(texts))
         aside = order[:len(texts) // 10] if len(texts) >= 50 else order
         z, n = (np.zeros((1 << BITS, len(self.names))) for _ in range(2))
@@ -142,9 +156,20 @@ class LanguageModel:
 
 
 def fit_language(docs: DataFrame, limit: int = FIT_LIMIT) -> LanguageModel | None:
-    """A model of ``lang`` from about ``limit`` documents outside the held-out fold; None if none has a language."""
+    """A model of ``lang`` from documents outside the held-out fold; None if none has a language.
+
+    Above ``limit`` documents an equal share of every language is taken by the hash of the ids,
+    but about ``LANGUAGE_LEAST`` of each, so that rare languages are learned too. How many
+    documents hold an n-gram is counted over all of them.
+    """
     known = docs.where(F.col("lang").isNotNull() & ~held_out("doc_id", FOLDS, FOLD))
-    rows = map_arrow(thinned(known.select("doc_id", "lang", "text"), "doc_id", limit)
+    sizes = {r["lang"]: r["count"] for r in known.groupBy(F.col("lang").cast("string").alias("lang")).count().collect()}
+    total = sum(sizes.values())
+    if not total:
+        return None
+    shares = [(name, int((1 << 30) * min(1, max(limit / total, LANGUAGE_LEAST / n)))) for name, n in sizes.items()]
+    part = F.try_element_at(F.create_map(*[F.lit(x) for pair in shares for x in pair]), F.col("lang").cast("string"))
+    rows = map_arrow(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < part)
                      .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"),
                              "text"), _encode, "doc_id long, lang string, cells binary").collect()
     if not rows:
@@ -152,7 +177,12 @@ def fit_language(docs: DataFrame, limit: int = FIT_LIMIT) -> LanguageModel | Non
     rows.sort(key=lambda r: (r["doc_id"] is not None, r["doc_id"] or 0, r["lang"], r["cells"]))
     names = sorted({r["lang"] for r in rows})
     texts = [tuple(np.frombuffer(r["cells"], np.int32).reshape(2, -1)) for r in rows]
-    return LanguageModel(names).fit(texts, np.array([names.index(r["lang"]) for r in rows]))
+    seen = np.zeros(1 << BITS)
+    for r in map_arrow(known.select("text"), _document_counts, "cell long, n long").groupBy("cell").agg(
+            F.sum("n").alias("n")).collect():
+        seen[r["cell"]] = r["n"]
+    idf = np.log((total + 1) / (seen + 1)) + 1
+    return LanguageModel(names).fit(texts, np.array([names.index(r["lang"]) for r in rows]), idf)
 
 
 def predict_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

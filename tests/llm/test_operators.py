@@ -235,6 +235,16 @@ def test_languages_on_held_out_texts(spark):
     assert sum(got[i].lang_pred == rows[i][2] for i in held) > 0.95 * len(held)
 
 
+def test_rare_languages_are_learned_from_a_bounded_sample(spark):
+    rows = [(i, prose(i, 30, "abcde"), "aa", "s", "x", 1) for i in range(600)]
+    rows += [(i, prose(i, 30, "vwxyz"), "rare", "s", "x", 1) for i in range(600, 606)]
+    docs = spark.createDataFrame(rows, DOCS)
+    model = language.fit_language(docs, limit=10)
+    assert model.names == ["aa", "rare"]
+    got = {r.doc_id: r.lang_pred for r in language.predict_language(docs, model).collect()}
+    assert all(got[i] == "rare" for i in range(600, 606))
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(3)
     x = np.repeat(rng.normal(size=(40, 16)), 15, 0) + 0.2 * rng.normal(size=(600, 16))
