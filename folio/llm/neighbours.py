@@ -24,6 +24,8 @@ from folio.session import read_table, ship_package
 PROJECTED = 8
 # Vectors of a block (one task's unit) and of a cell within it; vectors the block splits are fitted on.
 BLOCK, CELL, SAMPLE = 8192, 256, 65_536
+# About how many queries one task compares with a block.
+QUERIES = 8192
 # Standard normal quantile of the stopping test: 2.05 leaves a neighbour out with a probability of 2 %.
 STOP = 2.05
 
@@ -172,6 +174,15 @@ def _search(projection: Projection, k: int):
     return run
 
 
+def in_chunks(queries: DataFrame, stored: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a ``chunk``: about ``size`` queries of a block each, and the block's vectors once for each."""
+    chunks = F.broadcast(queries.groupBy("block").agg(F.ceil(F.count("*") / size).cast("int").alias("chunks")))
+    return (queries.join(chunks, "block").withColumn("chunk", F.pmod(F.xxhash64("query_id"), "chunks").cast("int"))
+            .drop("chunks"),
+            stored.join(chunks, "block").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+            .drop("chunks"))
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` vectors with the largest inner product found for every query.
 
@@ -213,7 +224,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     def visit(rows: DataFrame) -> DataFrame:
         routed = map_arrow(rows, _route(projection, splits, low, high, shards),
                            "block long, query_id long, kth double, vector binary")
-        return routed.groupBy("block").cogroup(stored.groupBy("block")).applyInPandas(
+        routed, blocks = in_chunks(routed, stored, QUERIES)
+        return routed.groupBy("block", "chunk").cogroup(blocks.groupBy("block", "chunk")).applyInPandas(
             _search(projection, k + 1), "query_id long, first long, score double")
 
     found = store(visit(asked.withColumns({"kth": F.lit(None).cast("double"), "again": F.lit(False)})), "neighbours")

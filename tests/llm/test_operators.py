@@ -263,6 +263,16 @@ def test_neighbours_against_brute_force(spark):
     assert neighbours.nearest(vectors.limit(0), vectors).count() == 0
 
 
+def test_queries_of_a_block_are_split_over_tasks(spark):
+    queries = spark.range(1000).selectExpr("if(id < 950, 1L, 2L) AS block", "id AS query_id")
+    stored = spark.range(30).selectExpr("1 + id % 3 AS block", "id AS first")
+    asked, blocks = neighbours.in_chunks(queries, stored, 100)
+    sizes = {(r.block, r.chunk): r["count"] for r in asked.groupBy("block", "chunk").count().collect()}
+    assert sum(sizes.values()) == 1000 and max(sizes.values()) < 200
+    met = asked.join(blocks, ["block", "chunk"]).select("query_id", "first")
+    assert met.count() == met.distinct().count() == 10_000
+
+
 def test_audit_finds_only_the_damage(spark):
     pages = spark.createDataFrame([(i, f"http://x/{i}", prose(i)) for i in range(200)] + [(200, None, None)],
                                   "page_id long, url string, html string")
