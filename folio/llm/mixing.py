@@ -3,7 +3,8 @@
 Weights apply at each level of a domain, language and source tree. A node that has less text
 than its share gives the rest to its siblings; only what a whole family can't use goes to the
 family's own siblings. Each source then supplies whole epochs and a token prefix of one more,
-in an order that depends only on a seed and the document ids.
+in an order that depends only on a seed and the document ids. The prefix ends before or after
+the document that crosses the budget, whichever is nearer to it.
 """
 
 from __future__ import annotations
@@ -93,10 +94,14 @@ def mix(docs: DataFrame, levels: Sequence[tuple[Column, Mapping[str, float]]], b
     within = Window.partitionBy(*names).orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     ends = (ordered.join(sums.select(*names, "bucket", "before"), [*names, "bucket"])
             .withColumn("until", F.col("before") + F.sum("n_tokens").over(within))
-            .where(F.col("until") > F.col("wanted")).groupBy(*names).agg(F.min("place").alias("end")))
+            .where(F.col("until") > F.col("wanted"))
+            .groupBy(*names, "wanted", "place", "until").agg(F.sum("n_tokens").alias("size"))
+            .withColumn("crosses", 2 * (F.col("until") - F.col("wanted")) < F.col("size"))
+            .groupBy(*names).agg(F.min(F.struct("place", "crosses")).alias("end")))
     plan = store(plan.join(ends, names, "left"), "mixing-plan")
     chosen = rows.join(plan, names).withColumn("doc_id", F.col("row.doc_id"))
-    last = F.when(F.col("end").isNull() | (place < F.col("end")), F.col("whole")).otherwise(F.col("whole") - 1)
+    last = F.when(F.col("end").isNull() | (place < F.col("end.place")) | ((place == F.col("end.place")) & F.col("end.crosses")),
+                  F.col("whole")).otherwise(F.col("whole") - 1)
     last = F.least(last, F.lit(epochs - 1))
     return (chosen.withColumn("last", last).where("last >= 0")
             .select("row", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("epoch"), "n_tokens"))

@@ -147,6 +147,13 @@ def test_mixture_meets_weights_and_keeps_rows(spark):
     assert mixing.mix(docs.limit(0), levels, 0.5).count() == 0
 
 
+def test_mixture_takes_the_document_that_lands_nearer(spark):
+    docs = spark.createDataFrame([(i, prose(i, 100), "en", f"s{i % 20}", "x", 1) for i in range(60)], DOCS)
+    got = mixing.mix(docs, [(F.col("source"), {})], 0.3)
+    assert {r["source"]: r["n"] for r in got.groupBy("row.source").agg(F.sum("n_tokens").alias("n")).collect()} == \
+        {f"s{i}": 100 for i in range(20)}
+
+
 def test_token_files_round_trip(spark, tmp_path):
     from tokenizers import Tokenizer
     rows = odd_texts() + [(20, "Don't <|endoftext|> É é, 12ab !! ≮ x́")]
