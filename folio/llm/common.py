@@ -18,6 +18,11 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
+def row_key() -> Column:
+    """A key of a document's id and text, for rows whose ids may be null or repeated."""
+    return F.xxhash64("doc_id", "text")
+
+
 def store(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared work area and read it back.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.llm import words
-from folio.llm.common import documents, in_filter, key_filter, map_arrow, store
+from folio.llm.common import documents, in_filter, key_filter, map_arrow, row_key, store
 from folio.session import read_table
 
 # Word positions that each mask looks at.
@@ -87,20 +87,21 @@ def overlaps(docs: DataFrame, items: DataFrame, share: float = SHARE) -> DataFra
     ``REPLACED`` other words between; ``word`` is where the item begins in the document, which
     is negative if the document holds only a later part. Items of fewer than ``SHORT`` words are
     found where all their words stand in a row. A character of a script without spaces counts as
-    a word. Null and empty texts match nothing. Rows with the same id count as one document.
+    a word. Null and empty texts match nothing. Different texts
+    with the same id, or without one, are documents of their own.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("id"), _spaced("text"))
+    docs = docs.select(row_key().alias("id"), F.col("doc_id").cast("long").alias("doc_id"), _spaced("text"))
     items = items.select(F.col("item_id").cast("long").alias("id"), _spaced("text"))
     lengths = items.select(F.size(_words("text")).alias("n")).where(F.col("n").between(1, SHORT - 1)).distinct()
     short = sorted(r["n"] for r in lengths.collect())
     schema = "seed long, id long, place long"
     known = store(map_arrow(items, _seeds(short), schema).distinct(), "benchmark-seeds")
     wanted = spark.sparkContext.broadcast(key_filter(known, "seed"))
-    hits = store(map_arrow(docs, _seeds(short, wanted), schema)
+    hits = store(map_arrow(docs.select("id", "text"), _seeds(short, wanted), schema)
                  .join(known.select("seed", F.col("id").alias("item_id"), F.col("place").alias("at")), "seed")
                  .select("id", "item_id", (F.col("place") - F.col("at")).alias("word")).distinct(), "seed-hits")
-    held = (docs.join(hits.select("id").distinct(), "id", "left_semi").select("id", _words("text").alias("held")))
+    held = (docs.join(hits.select("id").distinct(), "id", "left_semi").select("id", "doc_id", _words("text").alias("held")))
     asked = items.select(F.col("id").alias("item_id"), _words("text").alias("asked"))
     skipped, begin = F.greatest(-F.col("word"), F.lit(0)), F.greatest("word", F.lit(0))
     rest = F.greatest(F.size("asked") - skipped, F.lit(0))
@@ -109,11 +110,11 @@ def overlaps(docs: DataFrame, items: DataFrame, share: float = SHARE) -> DataFra
                       lambda a, b: F.coalesce(a == b, F.lit(False)))
     matched = F.size(F.filter(same, lambda s: s))
     found = (hits.join(held, "id").join(asked, "item_id")
-             .select(F.col("id").alias("doc_id"), "item_id", "word", F.size("asked").alias("n_words"),
+             .select("id", "doc_id", "item_id", "word", F.size("asked").alias("n_words"),
                      matched.alias("matched"), _longest_passage(same, matched).alias("passage"))
              .where((F.col("matched") >= share * F.col("n_words")) | (F.col("passage") >= PASSAGE)))
     best = F.max(F.struct("matched", (-F.col("word")).alias("early"), "n_words")).alias("best")
-    return found.groupBy("doc_id", "item_id").agg(best).select(
+    return found.groupBy("id", "doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", (-F.col("best.early")).alias("word"), "best.matched", "best.n_words")
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from folio.llm import decontaminate, jaccard, language, mixing, neighbours, quality, rans, secrets, tokens, toxicity, warc
 from folio.llm.components import components
 
@@ -125,6 +126,20 @@ def test_short_and_unspaced_benchmark_items_are_found(spark):
     assert found == {(1, 7, 4, 4), (2, 8, 20, 20)}
 
 
+def test_null_and_repeated_ids_are_judged_by_their_texts(spark, tmp_path):
+    item = prose(80, 40)
+    rows = [(None, prose(81)), (5, prose(81)), (5, prose(82)), (3, prose(82)), (5, prose(83)), (None, item), (6, item + " end"),
+            (6, prose(84)), (6, prose(84))]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = table(spark, rows)
+    texts = lambda df: sorted((r.doc_id or 0, r.text) for r in df.collect())
+    once = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path))
+    assert once.columns == docs.columns
+    assert texts(once) == sorted([(5, prose(81)), (3, prose(82)), (5, prose(83)), (6, item + " end"), (6, prose(84))])
+    clean = corpus_pipeline.drop_benchmark_text(spark, docs, str(tmp_path))
+    assert texts(clean) == sorted((i or 0, t) for i, t in rows if not t.startswith(item))
+
+
 def test_budget_goes_to_siblings_before_other_families(spark):
     children = spark.createDataFrame([("p", "a", 10.0, 1.0, 90.0), ("p", "b", 100.0, 1.0, 90.0), ("p", "c", 100.0, 3.0, 90.0),
                                       ("q", "d", 5.0, 1.0, 50.0)],
