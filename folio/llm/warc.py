@@ -59,7 +59,7 @@ def audit(first: DataFrame, second: DataFrame) -> DataFrame:
     """Records that differ between two replicas: ``file, offset, problem, first_hash, second_hash``.
 
     Both have ``file, offset, length, record``. ``problem`` is ``damaged``, ``missing`` (only in
-    the first) or ``added`` (only in the second). A null record counts as an empty one; rows
+    the first) or ``added`` (only in the second); a record with another stored length is damaged too. A null record counts as an empty one; rows
     without a file or offset take no part. Intact replicas, and two empty ones, give no rows.
     """
     usable = F.col("file").isNotNull() & F.col("offset").isNotNull()
@@ -75,9 +75,11 @@ def audit(first: DataFrame, second: DataFrame) -> DataFrame:
                          .where(~F.col("first_hash").eqNullSafe(F.col("second_hash"))).select("file", "node"),
                          "merkle-suspects")
     left, right = (x.withColumn("node", F.shiftright("offset", RANGE_BITS)).join(suspects, ["file", "node"], "left_semi")
-                   .groupBy("file", "offset").agg(F.array_join(F.array_sort(F.collect_list("hash")), ",").alias(name))
-                   for x, name in ((left, "first_hash"), (right, "second_hash")))
+                   .groupBy("file", "offset").agg(
+                       F.array_join(F.array_sort(F.collect_list("hash")), ",").alias(f"{name}_hash"),
+                       F.array_sort(F.collect_list(F.concat_ws(":", "hash", "length"))).alias(f"{name}_records"))
+                   for x, name in ((left, "first"), (right, "second")))
     problem = (F.when(F.col("second_hash").isNull(), "missing").when(F.col("first_hash").isNull(), "added")
                .otherwise("damaged"))
-    return (left.join(right, ["file", "offset"], "full").where(~F.col("first_hash").eqNullSafe(F.col("second_hash")))
+    return (left.join(right, ["file", "offset"], "full").where(~F.col("first_records").eqNullSafe(F.col("second_records")))
             .select("file", "offset", problem.alias("problem"), "first_hash", "second_hash"))

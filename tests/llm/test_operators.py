@@ -307,3 +307,9 @@ def test_audit_finds_only_the_damage(spark):
     replica = records.where(~here(lost)).withColumn("record", F.when(here(bad), F.encode(F.lit("x"), "UTF-8")).otherwise(F.col("record")))
     got = {(r.file, r.offset, r.problem) for r in warc.audit(records, replica).collect()}
     assert got == {(bad.file, bad.offset, "damaged"), (lost.file, lost.offset, "missing")}
+
+
+def test_audit_finds_a_wrong_length(spark):
+    records = warc.warc_records(spark.range(20).selectExpr("id AS page_id", "'http://x/' AS url", "'text' AS html"), 50)
+    wrong = records.withColumn("length", F.col("length") + F.when(F.col("offset") == 0, 1).otherwise(0))
+    assert [(r.offset, r.problem) for r in warc.audit(records, wrong).collect()] == [(0, "damaged")]
