@@ -103,6 +103,17 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     return out[fresh], np.concatenate(([0], np.cumsum(np.bincount(owner[fresh], minlength=len(count)))))
 
 
+def pieces(text: bytes, table: bytes, size: int = 1 << 22) -> Iterator[list[bytes]]:
+    """The words of a text translated by ``table``, split at blanks, about ``size`` bytes at a time."""
+    text = text.translate(table)
+    start = 0
+    while start < len(text):
+        end = text.find(b" ", start + size)
+        end = len(text) if end < 0 else end
+        yield text[start:end].split()
+        start = end
+
+
 def signed(values: np.ndarray) -> pa.Array:
     """Unsigned hashes as the signed 64-bit integers Spark stores."""
     return pa.array(values.view(np.int64))

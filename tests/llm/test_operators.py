@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from folio.llm import decontaminate, jaccard, language, mixing, neighbours, quality, rans, secrets, tokens, toxicity, warc
+from folio.llm import (decontaminate, jaccard, language, mixing, neighbours, quality, rans, regions, secrets, tokens,
+                       toxicity, warc)
 from folio.llm.components import components
 
 DOCS = "doc_id long, text string, lang string, source string, label string, row int"
@@ -71,10 +72,10 @@ def test_near_copies_match_brute_force(spark):
     assert jaccard.similarity_classes(table(spark, rows).limit(0)).count() == 0
 
 
-def test_later_rounds_lose_no_link(spark, monkeypatch):
-    """Few pivots and short region lists: most links are found between members outside the bulk."""
+def test_divided_regions_lose_no_link(spark, monkeypatch):
+    """Every region gets a pivot and is divided until hardly a pair is left."""
     monkeypatch.setattr(jaccard, "PIVOTS", 2)
-    monkeypatch.setattr(jaccard, "FIRST_REGIONS", 3)
+    monkeypatch.setattr(regions, "SMALL", 2)
     rnd = random.Random(8)
     words = prose(200, 60).split()
     rows = []
