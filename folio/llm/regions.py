@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from folio.llm.common import store
 
 # Regions with at most this many members on the nearer side are compared pair by pair.
-SMALL = 32
+SMALL = 256
 # About as many members of a region tell which elements are frequent in it.
 SAMPLED = 64
 
