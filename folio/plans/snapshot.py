@@ -128,6 +128,12 @@ def write_csv(spark: SparkSession, data_dir: str, target: str | None = None) ->
     return C.read_csv_typed(spark, path, latest.schema, null_value="\x00")
 
 
+def _metric_values(latest: DataFrame) -> DataFrame:
+    """One row per (state, date, metric) that has a value."""
+    rows = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ops.METRICS])
+    return latest.select("state", "date", F.inline(rows)).filter(F.col("value").isNotNull())
+
+
 def region_daily_increase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-over-day change of each cumulative metric per region, with falls flagged.
 
@@ -137,15 +143,40 @@ def region_daily_increase(spark: SparkSession, data_dir: str) -> DataFrame:
     region's window spans the fixed day range, so no group grows with the data.
     """
     latest = ops.latest_readings(_readings(spark, data_dir).select("state", "date", *ops.METRICS, "fetched_at"))
-    rows = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ops.METRICS])
-    long = latest.select("state", "date", F.inline(rows)).filter(F.col("value").isNotNull())
     w = Window.partitionBy("state", "metric").orderBy("date")
     prev = F.lag("value").over(w)
-    return long.select("state", "date", "metric", "value", prev.alias("previous")).select(
+    return _metric_values(latest).select("state", "date", "metric", "value", prev.alias("previous")).select(
         "state", "date", "metric", "value", "previous", (F.col("value") - F.col("previous")).alias("increase"),
         (F.col("value") < F.col("previous")).alias("is_correction"))
 
 
+def totals_by_day(latest: DataFrame) -> DataFrame:
+    """Sum of every metric over all regions per day, with a region's last value carried over its gaps.
+
+    A region adds to a day only how much its value changed since its last one, and a running sum over
+    the days gives the totals. So no table of all regions and days is built, however many gaps there are.
+    """
+    last = F.lag("value").over(Window.partitionBy("state", "metric").orderBy("date"))
+    changes = (_metric_values(latest).withColumn("last", last).groupBy("date", "metric")
+               .agg(F.sum(F.col("value") - F.coalesce("last", F.lit(0))).alias("change"),
+                    F.count_if(F.col("last").isNull()).alias("first"), F.count("*").alias("reported")))
+    days = latest.select("date").distinct().withColumn("metric", F.explode(F.array(*map(F.lit, ops.METRICS))))
+    so_far = Window.partitionBy("metric").orderBy("date")
+    sums = days.join(changes, ["date", "metric"], "left").select(
+        "date", "metric", F.sum("change").over(so_far).alias("total"),
+        F.coalesce(F.sum("first").over(so_far), F.lit(0)).alias("n_regions"), F.coalesce("reported", F.lit(0)).alias("reported"))
+    return sums.select("date", "metric", "total", "n_regions", (F.col("n_regions") - F.col("reported")).alias("n_carried"))
+
+
+def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case totals over all regions for every reporting day.
+
+    One row per date and metric: ``total`` (null while no region has a value), ``n_regions`` with a value so
+    far, and ``n_carried``, how many of these come from an earlier day. Corrections count as they are.
+    """
+    return totals_by_day(ops.latest_readings(_readings(spark, data_dir).select("state", "date", *ops.METRICS, "fetched_at")))
+
+
 # DuckDB statements over the tables by name, stating what the jobs above return.
 
 LATEST_READINGS_SQL = """
@@ -218,3 +249,14 @@ SELECT state, date, metric, value, lag(value) OVER w AS previous, value - lag(va
        value < lag(value) OVER w AS is_correction
 FROM m WINDOW w AS (PARTITION BY state, metric ORDER BY date)
 """
+
+DAILY_TOTALS_SQL = f"""
+WITH l AS ({LATEST_READINGS_SQL}),
+m AS ({' UNION ALL '.join(f"SELECT state, date, '{m}' AS metric, {m} AS value FROM l" for m in ops.METRICS)}),
+v AS (SELECT * FROM m WHERE value IS NOT NULL),
+grid AS (SELECT * FROM (SELECT DISTINCT date FROM l), (SELECT DISTINCT state, metric FROM m))
+SELECT g.date, g.metric, CAST(sum(v.value) AS BIGINT) AS total, count(v.value) AS n_regions,
+       count(*) FILTER (v.date < g.date) AS n_carried
+FROM grid g ASOF LEFT JOIN v ON g.state = v.state AND g.metric = v.metric AND g.date >= v.date
+GROUP BY g.date, g.metric
+"""

@@ -18,6 +18,7 @@ CASES = {
     "daily_snapshot_profile": (snapshot.daily_snapshot_profile, snapshot.DAILY_SNAPSHOT_PROFILE_SQL),
     "write_csv": (snapshot.write_csv, snapshot.WRITE_CSV_SQL),
     "region_daily_increase": (snapshot.region_daily_increase, snapshot.REGION_DAILY_INCREASE_SQL),
+    "daily_totals": (snapshot.daily_totals, snapshot.DAILY_TOTALS_SQL),
     "clean_ratings": (films.clean_ratings, films.CLEAN_RATINGS_SQL),
     "user_ratings": (films.user_ratings, films.USER_RATINGS_SQL),
     "ratings_for_items": (films.ratings_for_items, films.RATINGS_FOR_ITEMS_SQL),
