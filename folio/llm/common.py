@@ -80,9 +80,12 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str, limit: int, folds:
         F.broadcast(thinned(known, "doc_id", limit)), "doc_id")
 
 
-def thinned(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """About ``limit`` of the rows, chosen by the hash of ``key``; all of them if there are no more."""
+def thinned(rows: DataFrame, key: str | list[str], limit: int) -> DataFrame:
+    """About ``limit`` of the rows, chosen by the hash of ``key``; all of them if there are no more.
+
+    Rows without an id need their text in the key, as they would all be chosen or left out together.
+    """
     count = rows.count()
     if count <= limit:
         return rows
-    return rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int((1 << 30) * limit / count))
+    return rows.where(F.pmod(F.xxhash64(*([key] if isinstance(key, str) else key)), F.lit(1 << 30)) < int((1 << 30) * limit / count))

@@ -67,7 +67,7 @@ def _words(text: str) -> Column:
 
 
 def _spaced(text: str) -> Column:
-    return F.regexp_replace(text, UNSPACED, " $1 ").alias("text")
+    return F.lower(F.regexp_replace(text, UNSPACED, " $1 ")).alias("text")
 
 
 def _longest_passage(same: Column, matched: Column) -> Column:
@@ -87,7 +87,7 @@ def overlaps(docs: DataFrame, items: DataFrame, share: float = SHARE) -> DataFra
     ``REPLACED`` other words between; ``word`` is where the item begins in the document, which
     is negative if the document holds only a later part. Items of fewer than ``SHORT`` words are
     found where all their words stand in a row. A character of a script without spaces counts as
-    a word. Null and empty texts match nothing. Different texts
+    a word. Null and empty texts match nothing, and an empty table gives an empty result. Different texts
     with the same id, or without one, are documents of their own.
     """
     spark = docs.sparkSession

@@ -158,7 +158,7 @@ class LanguageModel:
 def fit_language(docs: DataFrame, limit: int = FIT_LIMIT) -> LanguageModel | None:
     """A model of ``lang`` from documents outside the held-out fold; None if none has a language.
 
-    Above ``limit`` documents an equal share of every language is taken by the hash of the ids,
+    Above ``limit`` documents an equal share of every language is taken by the hash of ids and texts,
     but about ``LANGUAGE_LEAST`` of each, so that rare languages are learned too. How many
     documents hold an n-gram is counted over all of them.
     """
@@ -169,7 +169,7 @@ def fit_language(docs: DataFrame, limit: int = FIT_LIMIT) -> LanguageModel | Non
         return None
     shares = [(name, int((1 << 30) * min(1, max(limit / total, LANGUAGE_LEAST / n)))) for name, n in sizes.items()]
     part = F.try_element_at(F.create_map(*[F.lit(x) for pair in shares for x in pair]), F.col("lang").cast("string"))
-    rows = map_arrow(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < part)
+    rows = map_arrow(known.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < part)
                      .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"),
                              "text"), _encode, "doc_id long, lang string, cells binary").collect()
     if not rows:
@@ -190,7 +190,7 @@ def predict_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     ``lang_pred`` is a language the model has learned and ``score`` its calibrated probability.
     A text that is null or has no letter is ``und`` with score 0, and so is every text if there
-    is no model.
+    is no model. Repeated rows are each judged, and an empty table gives an empty result.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -61,15 +61,19 @@ def mix(docs: DataFrame, levels: Sequence[tuple[Column, Mapping[str, float]]], b
     ``budget_share`` of all tokens (words between white space); a document may appear in up to
     ``epochs`` epochs. ``row`` holds all columns of ``docs`` unchanged. Null names form a node of
     their own. A null or empty text has no tokens and comes along with its epoch's prefix. Rows
-    with the same ``doc_id`` stand or fall together. An empty table gives an empty result.
+    with the same ``doc_id`` stand or fall together, those without one by their text. Names of weight 0 are
+    left out, and their share goes to their siblings. An empty table gives an empty result.
     """
     names = [f"level{i}" for i in range(len(levels))]
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    rows = docs.select(F.struct("*").alias("row"), words.alias("n_tokens"),
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.col("doc_id").cast("long"))
+    rows = docs.select(F.struct("*").alias("row"), words.alias("n_tokens"), key.alias("key"),
                        *[F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, (c, _) in zip(names, levels)])
-    sizes = store(rows.select(F.col("row.doc_id").alias("doc_id"), "n_tokens", *names), "mixing-sizes")
+    sizes = store(rows.select("key", "n_tokens", *names), "mixing-sizes")
     leaves = sizes.groupBy(*names).agg(F.sum("n_tokens").alias("tokens"))
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
+    for name, (_, weights) in zip(names, levels):  # what weighs nothing supplies nothing to its family
+        leaves = leaves.where(_weight(name, weights) > 0)
     nodes = None
     for depth, (name, (_, weights)) in enumerate(zip(names, levels)):
         parent = names[:depth]
@@ -83,8 +87,8 @@ def mix(docs: DataFrame, levels: Sequence[tuple[Column, Mapping[str, float]]], b
                  .withColumn("wanted", F.col("budget") - F.col("whole") * F.col("tokens"))
                  .select(*names, "whole", "wanted"), "mixing-plan")
 
-    place = F.xxhash64(F.lit(seed), "whole", "doc_id")
-    ordered = sizes.join(plan, names).select(*names, "wanted", "n_tokens", "doc_id", place.alias("place")) \
+    place = F.xxhash64(F.lit(seed), "whole", "key")
+    ordered = sizes.join(plan, names).select(*names, "wanted", "n_tokens", place.alias("place")) \
         .withColumn("bucket", F.shiftright("place", 64 - BUCKETS.bit_length() + 1))
     by_bucket = Window.partitionBy(*names).orderBy("bucket")
     sums = (ordered.groupBy(*names, "wanted", "bucket").agg(F.sum("n_tokens").alias("size"))
@@ -99,7 +103,7 @@ def mix(docs: DataFrame, levels: Sequence[tuple[Column, Mapping[str, float]]], b
             .withColumn("crosses", 2 * (F.col("until") - F.col("wanted")) < F.col("size"))
             .groupBy(*names).agg(F.min(F.struct("place", "crosses")).alias("end")))
     plan = store(plan.join(ends, names, "left"), "mixing-plan")
-    chosen = rows.join(plan, names).withColumn("doc_id", F.col("row.doc_id"))
+    chosen = rows.join(plan, names)
     last = F.when(F.col("end").isNull() | (place < F.col("end.place")) | ((place == F.col("end.place")) & F.col("end.crosses")),
                   F.col("whole")).otherwise(F.col("whole") - 1)
     last = F.least(last, F.lit(epochs - 1))

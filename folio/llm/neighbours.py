@@ -138,6 +138,7 @@ def _search(projection: Projection, k: int):
     def run(queries: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(stored):
             return pd.DataFrame({"query_id": [], "first": [], "score": []})
+        stored = stored.sort_values("first")  # so that row numbers settle ties as ids do
         y, ids = _matrix(stored["vector"]), stored["first"].to_numpy()
         points = projection.stored(y)
         splits, _, _ = kd_cells(points, max(0, int(np.ceil(np.log2(len(y) / CELL)))))
@@ -164,7 +165,7 @@ def _search(projection: Projection, k: int):
                     rows = np.flatnonzero(open_ & (order[:, step] == c))
                     scores = np.concatenate((best[rows], x[rows] @ y[members[c]].T), 1)
                     names = np.concatenate((which[rows], np.broadcast_to(members[c], (len(rows), len(members[c])))), 1)
-                    top = np.argsort(-scores, 1, "stable")[:, :k]
+                    top = np.lexsort((names, -scores))[:, :k]
                     best[rows], which[rows] = np.take_along_axis(scores, top, 1), np.take_along_axis(names, top, 1)
             row, column = np.nonzero(which >= 0)
             hit = which[row, column]

@@ -24,11 +24,10 @@ THRESHOLD = 0.3
 FIT_LIMIT = 12_000
 
 # Characters told apart: capitals, other letters, digits; table bars, symbols, sentence marks.
-_KINDS = np.zeros((2, 256), np.uint64)
-_FIELD = 21
-for _i, _group in enumerate((range(65, 91), [*range(97, 123), *range(128, 256)], range(48, 58),
-                             b"|", b"#$%&*+/<=>@[]^_`{}~\\", b".,;:!?'\"()-")):
-    _KINDS[_i // 3, list(_group)] = 1 << (_FIELD * (_i % 3))
+_KINDS = np.zeros((6, 256), bool)
+for _kind, _group in zip(_KINDS, (range(65, 91), [*range(97, 123), *range(128, 256)], range(48, 58),
+                                  b"|", b"#$%&*+/<=>@[]^_`{}~\\", b".,;:!?'\"()-")):
+    _kind[list(_group)] = True
 FEATURES = 10  # see passages()
 
 
@@ -53,11 +52,9 @@ def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     begin[some], end[some] = starts[a[some]], ends[b[some] - 1]
     columns = []
     size = np.maximum(1, end - begin)
-    for kinds in _KINDS:
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(kinds[data])))
-        packed = sums[end] - sums[begin]
-        for i in range(3):
-            columns.append((packed >> np.uint64(_FIELD * i) & np.uint64((1 << _FIELD) - 1)) / size)
+    for kind in _KINDS:
+        sums = np.concatenate(([0], np.cumsum(kind[data], dtype=np.int64)))
+        columns.append((sums[end] - sums[begin]) / size)
     again = np.zeros(len(hashes) + 1, np.int64)
     again[2:] = np.cumsum(hashes[1:] == hashes[:-1])
     repeats = again[b] - again[np.minimum(a + 1, b)]

@@ -8,72 +8,69 @@ steps are DataFrame functions.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from folio.llm.common import documents
 from folio.session import job_path
 
-RULE_VERSION = "1"
 # Kind: pattern, group whose length counts, and that group's least length. Order breaks ties.
 RULES: Mapping[str, tuple[str, int, int]] = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]+", 0, 32),
 }
-LEDGER_SCHEMA = "blob binary, spans array<struct<start:int,place:int,kind:string,end:int>>, rule_version string"
+SPANS = "array<struct<start:int,place:int,kind:string,end:int>>"
+LEDGER_SCHEMA = f"blob binary, spans {SPANS}, rule_version string"
 
 
-def _spans(text: Column, place: int, kind: str, rule: tuple[str, int, int]) -> Column:
-    """Spans of a rule's leftmost non-overlapping matches, in code points.
+def version_of(rules: Mapping[str, tuple[str, int, int]]) -> str:
+    """A version that changes with the rules, so that findings of other rules aren't taken for theirs."""
+    return hashlib.sha256(repr(list(rules.items())).encode()).hexdigest()[:16]
 
-    The matches and the pieces between them alternate, so a running sum of their lengths
-    gives every position.
-    """
+
+def _matches(text: Column, place: int, kind: str, rule: tuple[str, int, int]) -> Column:
+    """A rule's leftmost non-overlapping matches in order, each with the length of the text since the one before."""
     pattern, group, least = rule
     if group == 0:
         # Runs are maximal, so a run that is too short can be left out of the pattern itself.
         least_run = least - len(pattern.partition("[")[0])
         pattern = pattern[:-1] + "{%d,}" % least_run
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    steps = F.arrays_zip(found.alias("found"), F.slice(between, F.lit(1), F.size(found)).alias("between"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,place:int,kind:string,end:int>>")
-                     .alias("spans"))
-
-    def step(state: Column, piece: Column) -> Column:
-        begin = state["at"] + F.length(piece["between"])
-        end = begin + F.length(piece["found"])
-        size = F.length(F.regexp_extract(piece["found"], pattern, group)) if group else F.lit(least)
-        span = F.array(F.struct(begin.alias("start"), F.lit(place).alias("place"), F.lit(kind).alias("kind"),
-                                end.alias("end")))
-        return F.struct(end.alias("at"), F.when(size >= least, F.concat(state["spans"], span))
-                        .otherwise(state["spans"]).alias("spans"))
+    between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+    return F.zip_with(found, between, lambda match, gap: F.struct(
+        F.lit(place).alias("place"), F.lit(kind).alias("kind"), F.length(gap).alias("gap"), F.length(match).alias("length"),
+        (F.length(F.regexp_extract(match, pattern, group)) >= least if group else F.lit(True)).alias("kept")))
 
-    return F.when(F.size(found) > 0, F.aggregate(steps, start, step)["spans"]).otherwise(start["spans"])
 
+def scan_blobs(blobs: DataFrame, rules: Mapping[str, tuple[str, int, int]] = RULES) -> DataFrame:
+    """``blob, spans`` of every row of ``blob, content``, spans by start and then by the rules' order.
 
-def scan_text(text: Column, rules: Mapping[str, tuple[str, int, int]] = RULES) -> Column:
-    """All spans of ``rules`` in a text, by start and then by the rules' order."""
-    return F.array_sort(F.concat(*[_spans(text, i, kind, rule) for i, (kind, rule) in enumerate(rules.items())]))
+    Positions, in code points, are running sums over a text's matches, so that the work grows with their number.
+    """
+    matches = F.concat(*[_matches(F.col("content"), i, kind, rule) for i, (kind, rule) in enumerate(rules.items())])
+    order = Window.partitionBy("blob", "match.place").orderBy("number")
+    end = F.sum(F.col("match.gap") + F.col("match.length")).over(order).cast("int")
+    rows = blobs.select("blob", F.posexplode_outer(matches).alias("number", "match")).withColumn("end", end)
+    span = F.struct((F.col("end") - F.col("match.length")).alias("start"), "match.place", "match.kind", "end")
+    return rows.groupBy("blob").agg(F.array_sort(F.collect_list(F.when(F.col("match.kept"), span))).alias("spans"))
 
 
-def scan_versions(versions: DataFrame, ledger: str, rules: Mapping[str, tuple[str, int, int]] = RULES,
-                  rule_version: str = RULE_VERSION) -> DataFrame:
+def scan_versions(versions: DataFrame, ledger: str, rules: Mapping[str, tuple[str, int, int]] = RULES) -> DataFrame:
     """Every row of ``versions`` (``path``, ``content``) with the ``spans`` found in its content.
 
     ``ledger`` is a folder that this function creates and appends to; contents that an earlier
-    scan with the same ``rule_version`` has read are not read again. Change ``rule_version``
-    with the rules. A null content is an empty one. Repeated rows are each returned.
+    scan with the same rules has read are not read again. A null content is an empty one. Repeated rows are each returned.
     """
-    spark = versions.sparkSession
+    spark, version = versions.sparkSession, version_of(rules)
     addressed = versions.select("path", F.coalesce("content", F.lit("")).alias("content")) \
         .withColumn("blob", F.unhex(F.sha2("content", 256)))
     try:
-        known = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(F.col("rule_version") == rule_version)
+        known = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(F.col("rule_version") == version)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -81,21 +78,24 @@ def scan_versions(versions: DataFrame, ledger: str, rules: Mapping[str, tuple[st
     unseen = addressed.select("blob", "content")
     if known is not None:
         unseen = unseen.join(known.select("blob"), "blob", "left_anti")
-    (unseen.dropDuplicates(["blob"])
-     .select("blob", scan_text(F.col("content"), rules).alias("spans"), F.lit(rule_version).alias("rule_version"))
+    (scan_blobs(unseen.dropDuplicates(["blob"]), rules)
+     .select("blob", F.col("spans").cast(SPANS).alias("spans"), F.lit(version).alias("rule_version"))
      .write.mode("append").parquet(ledger))
     found = (spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
-             .where((F.col("rule_version") == rule_version) & (F.size("spans") > 0)).dropDuplicates(["blob"])
+             .where((F.col("rule_version") == version) & (F.size("spans") > 0)).dropDuplicates(["blob"])
              .select("blob", "spans"))
-    none = F.array().cast("array<struct<start:int,place:int,kind:string,end:int>>")
+    none = F.array().cast(SPANS)
     return (addressed.select("path", "blob").join(found, "blob", "left")
             .select("path", "blob", F.coalesce("spans", none).alias("spans")))
 
 
-def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in the stored documents: counts by kind, the spans and a digest of them."""
+def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in the stored documents: counts by kind, the spans and a digest of them.
+
+    With the ``ledger`` of an earlier run only texts that are new since then are read.
+    """
     docs = documents(spark, data_dir).select(F.col("doc_id").alias("path"), F.col("text").alias("content"))
-    found = scan_versions(docs, job_path(spark, "secret-ledger"))
+    found = scan_versions(docs, ledger or job_path(spark, "secret-ledger"))
     listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in RULES]

@@ -127,7 +127,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", prior
     toxic = thinned(known.where("label = 1").select("doc_id").distinct(), "doc_id", POSITIVE_LIMIT)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(~held_out("doc_id", 5, 0))
     rows = texts.join(F.broadcast(toxic), "doc_id").withColumn("toxic", F.lit(1)).unionByName(
-        thinned(texts, "doc_id", UNLABELLED_LIMIT).withColumn("toxic", F.lit(0)))
+        thinned(texts, ["doc_id", "text"], UNLABELLED_LIMIT).withColumn("toxic", F.lit(0)))
     groups: tuple[list, list] = ([], [])
     for r in sorted(map(tuple, map_arrow(rows, _encode, "doc_id long, toxic int, cells binary").collect())):
         groups[r[1]].append(np.frombuffer(r[2], np.int32).astype(np.int64))
@@ -139,8 +139,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", prior
 def score_toxicity(docs: DataFrame, model: LinearModel) -> DataFrame:
     """``doc_id, score`` of every row: how likely its whole text is toxic.
 
-    Null and empty texts get the score of a text without any telling word. Other columns are
-    not read.
+    Null and empty texts get the score of a text without any telling word. Repeated rows are each
+    scored, and an empty table gives an empty result. Other columns are not read.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = model.scorer()

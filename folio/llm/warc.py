@@ -17,16 +17,17 @@ RANGE_BITS, FANOUT_BITS, LEVELS = 16, 4, 6  # 64 KB ranges; the root spans 64 GB
 RECORDS_PER_FILE = 1000
 
 
-def warc_records(pages: DataFrame, per_file: int = RECORDS_PER_FILE) -> DataFrame:
-    """Web pages as WARC response records: ``file, offset, length, record``.
+def warc_records(pages: DataFrame, per_file: int = RECORDS_PER_FILE, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
+    """Web pages as WARC resource records: ``file, offset, length, record``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; records lie in their file by ``page_id``.
-    Null addresses and bodies are empty. Files hold about ``per_file`` records each.
+    Null addresses and bodies are empty, and repeated rows are each a record. ``date`` is when the pages were
+    archived (UTC). Files hold about ``per_file`` records each.
     """
     files = max(1, -(-pages.count() // per_file))
     body = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     head = F.concat(F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"),
-                    F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">\r\nWARC-Target-URI: "),
+                    F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "),
                     F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", ""),
                     F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(body).cast("string"),
                     F.lit("\r\n\r\n"))
