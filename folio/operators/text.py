@@ -100,6 +100,22 @@ def detect_language(signatures: DataFrame, profiles=LANGUAGE_PROFILES) -> DataFr
         profile_distance("signature", pl).alias("distance_pl"))
 
 
+def distinctive_words(freq: DataFrame, languages: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each corpus apart from the others in its language.
+
+    ``freq`` has corpus, token, n and ``languages`` corpus, language. A word that d of the language's N
+    corpora use scores ``n * ln(N / d)``, rounded to 6 places; words that all of them use never count.
+    Ties go to the smaller token. Columns: corpus, rank, token, n, score.
+    """
+    rows = freq.join(languages.select("corpus", "language"), "corpus")
+    peers = rows.select("language", "corpus").distinct().groupBy("language").agg(F.count("*").alias("peers"))
+    users = rows.groupBy("language", "token").agg(F.count("*").alias("users"))
+    scored = (rows.join(users, ["language", "token"]).join(peers, "language").filter("users < peers")
+              .withColumn("score", F.round(F.col("n") * F.log(F.col("peers") / F.col("users")), 6)))
+    ranked = top_k(scored, ["corpus"], by_count("score", "token"), k)
+    return ranked.select("corpus", F.col("rank").cast("int").alias("rank"), "token", F.col("n").cast("long").alias("n"), "score")
+
+
 def report_sections(freq: DataFrame, corpora: DataFrame, lexicon: DataFrame | None, by: str = "corpus",
                     top_words_k: int = 10, top_nouns_k: int = 3, extended: bool = False,
                     key_name: str = "key") -> DataFrame:

@@ -258,6 +258,13 @@ def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.detect_language(_signatures(_pages(spark, data_dir)))
 
 
+def author_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten words that set each author apart from the others writing in the same language."""
+    freq = cut_lineage(corpus_frequency(_pages(spark, data_dir)))
+    languages = ops.detect_language(ops.signature(ops.letter_frequency(freq, ["corpus"]), ["corpus"]))
+    return ops.distinctive_words(freq, languages, k)
+
+
 def summary_from(pages: DataFrame, lex: DataFrame) -> DataFrame:
     """Total, top ten words and top three nouns per corpus: corpus, section, rank, token, n."""
     freq = corpus_frequency(pages)
