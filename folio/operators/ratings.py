@@ -270,6 +270,24 @@ def title_popularity(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
         "item", "n_users", "mean_rating", F.coalesce("n_films", F.lit(0)).cast("long").alias("n_films"))
 
 
+def genre_ratings(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per genre: genre, n_films, n_ratings, mean_rating (users) and mean_imdb (catalog).
+
+    A film counts in each of its comma-separated genres. A rating counts once in a genre, even if
+    several of its films share the title. Ratings are summed per title before genres are joined.
+    """
+    names = F.array_distinct(F.transform(F.split("genre", ","), lambda g: F.trim(g)))
+    imdb = F.when(F.col("imdb_rating").rlike(r"\A[0-9]+(\.[0-9]+)?\z"), F.col("imdb_rating").cast("double"))
+    films = catalog.select(title_key("title").alias("item"), F.explode(names).alias("genre"), imdb.alias("imdb")) \
+        .filter(~F.col("genre").isin("", "N/A"))
+    titles = ratings.groupBy("item").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    rated = films.select("genre", "item").distinct().join(titles, "item").groupBy("genre").agg(
+        F.sum("n").alias("n_ratings"), (F.sum("total") / F.sum("n")).alias("mean_rating"))
+    per_genre = films.groupBy("genre").agg(F.count(F.lit(1)).alias("n_films"), F.avg("imdb").alias("mean_imdb"))
+    return per_genre.join(rated, "genre", "left").select(
+        "genre", "n_films", F.coalesce("n_ratings", F.lit(0)).cast("long").alias("n_ratings"), "mean_rating", "mean_imdb")
+
+
 def user_activity(events: DataFrame) -> DataFrame:
     """Per account: rows, distinct events, valid events, distinct items and the time span."""
     valid = valid_event()

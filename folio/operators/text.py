@@ -64,6 +64,32 @@ def noun_lexicon(synsets: DataFrame) -> DataFrame:
             .select(F.substring_index("name", ".", 1).alias("word")).distinct())
 
 
+def phrase_lexicon(synsets: DataFrame) -> DataFrame:
+    """Distinct noun entries of several words, written with underscores: phrase."""
+    entries = synsets.filter(F.col("pos") == "n").select(F.explode("lemma_names").alias("phrase"))
+    return entries.filter(F.col("phrase").contains("_")).distinct()
+
+
+def count_phrases(docs: DataFrame, key: str, phrases: DataFrame) -> DataFrame:
+    """Occurrences of each phrase in each document's ``tokens``: key, phrase, n.
+
+    Every run of tokens as long as some phrase is looked up, so overlapping and nested phrases all
+    count. Runs are made and matched where the document lies; only matches are shuffled.
+    """
+    lengths = [r[0] for r in phrases.select(F.size(F.split("phrase", "_"))).distinct().collect()]
+    if not lengths:
+        return docs.select(key, F.lit("").alias("phrase"), F.lit(0).cast("long").alias("n")).limit(0)
+
+    def runs(k: int) -> Column:
+        starts = F.sequence(F.lit(1), F.size("tokens") - (k - 1))
+        joined = F.transform(starts, lambda i: F.array_join(F.slice("tokens", i, k), "_"))
+        return F.when(F.size("tokens") >= k, joined).otherwise(F.array().cast("array<string>"))
+
+    found = docs.select(key, F.explode(F.flatten(F.array(*map(runs, sorted(lengths))))).alias("phrase"))
+    return (found.join(broadcast_if_small(phrases), "phrase")
+            .groupBy(key, "phrase").agg(F.count(F.lit(1)).alias("n")))
+
+
 def lexicon_filter(freq: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Keep frequency rows whose token is a lexicon word (exact, case-sensitive)."""
     words = broadcast_if_small(lexicon.select(F.col("word").alias("token")).distinct())

@@ -186,6 +186,11 @@ def title_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.title_popularity(ratings_of(spark, data_dir), catalog_of(spark, data_dir))
 
 
+def genre_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film genre, how users rate its titles beside the catalog's own scores."""
+    return ops.genre_ratings(ratings_of(spark, data_dir), catalog_of(spark, data_dir))
+
+
 def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and validity of every account's rating events."""
     return ops.user_activity(_events(spark, data_dir))
@@ -307,3 +312,13 @@ SELECT * FROM ({RECOMMEND_SQL}) WHERE user_name IN (
   SELECT user_name FROM film_ratings
   WHERE rated_at > (SELECT max(rated_at) FROM film_ratings) - INTERVAL 168 HOURS)
 """
+
+GENRE_REPORT_SQL = f"""
+WITH f AS (SELECT DISTINCT film_id, lower(trim(title)) AS item, trim(unnest(string_split(genre, ','))) AS genre,
+                  CASE WHEN regexp_full_match(imdb_rating, '[0-9]+([.][0-9]+)?') THEN CAST(imdb_rating AS DOUBLE) END AS imdb
+           FROM ({CATALOG_LATEST_SQL})),
+     g AS (SELECT genre, count(*) AS n_films, avg(imdb) AS mean_imdb FROM f WHERE genre NOT IN ('', 'N/A') GROUP BY genre),
+     r AS (SELECT genre, count(*) AS n, avg(rating) AS mean_rating
+           FROM (SELECT DISTINCT genre, item FROM f) JOIN {_R} USING (item) GROUP BY genre)
+SELECT genre, n_films, coalesce(n, 0) AS n_ratings, mean_rating, mean_imdb FROM g LEFT JOIN r USING (genre)
+"""

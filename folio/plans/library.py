@@ -147,6 +147,12 @@ def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.resolve_links(P.extract_links(P.index_pages(pages)), pages)
 
 
+def crawl_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that author indexes link but the store lacks, with the reason, to be fetched again."""
+    pages = _pages(spark, data_dir)
+    return P.missing_links(corpus_links(pages), pages)
+
+
 def extract_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Span texts inside the first div of every usable book fetch, in document order."""
     return P.extract_fragments(P.book_pages(_pages(spark, data_dir)))
@@ -242,6 +248,22 @@ def noun_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("corpus", F.col("rank").cast("int").alias("rank"), "token", "n")
 
 
+def phrases_in(pages: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Occurrences of each phrase in each author's books, ranked by frequency: corpus, rank, phrase, n.
+
+    A phrase never runs across two books. A book is searched once and counts as often as it is linked.
+    """
+    books = corpus_books(pages)
+    found = ops.count_phrases(book_tokens(pages, books), "book_page_id", phrases)
+    counts = books.join(found, "book_page_id").groupBy("corpus", "phrase").agg(F.sum("n").alias("n"))
+    return with_rank(counts, ["corpus"], by_count("n", "phrase")).select("corpus", "rank", "phrase", "n")
+
+
+def noun_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nouns of several words, such as 'ice_cream', in each author's books, ranked by frequency."""
+    return phrases_in(_pages(spark, data_dir), ops.phrase_lexicon(read_table(spark, data_dir, "noun_synsets")))
+
+
 def _signatures(pages: DataFrame) -> DataFrame:
     letters = ops.letter_frequency(corpus_frequency(pages), ["corpus"])
     return (corpus_names(pages).join(ops.signature(letters, ["corpus"], 6), "corpus", "left")

@@ -7,7 +7,7 @@ current snapshot is each state's latest day. Each public function takes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folio.operators import profile as ops
@@ -177,6 +177,33 @@ def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals_by_day(ops.latest_readings(_readings(spark, data_dir).select("state", "date", *ops.METRICS, "fetched_at")))
 
 
+def revisions_of(readings: DataFrame) -> DataFrame:
+    """How often, how far and how late each region's published values were changed.
+
+    A day's value is revised if its first and its latest published value differ; versions without a value
+    don't count. One row per state and metric: n_days with a value, n_revised, mean_change (absolute) and
+    max_delay_days between the two versions, both null if nothing was revised.
+    """
+    def version(pick, metric: str) -> Column:
+        return pick(F.when(F.col(metric).isNotNull(), F.struct("fetched_at", F.col(metric).alias("value"))))
+
+    days = readings.groupBy("state", "date").agg(
+        *[version(pick, m).alias(f"{name}_{m}") for m in ops.METRICS for name, pick in (("first", F.min), ("last", F.max))])
+    metrics = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"first_{m}").alias("first"),
+                                 F.col(f"last_{m}").alias("last")) for m in ops.METRICS])
+    revised = F.col("first.value") != F.col("last.value")
+    delay = (F.unix_micros("last.fetched_at") - F.unix_micros("first.fetched_at")) / F.lit(86_400_000_000)
+    return days.select("state", F.inline(metrics)).groupBy("state", "metric").agg(
+        F.count("first").alias("n_days"), F.count_if(revised).alias("n_revised"),
+        F.avg(F.when(revised, F.abs(F.col("last.value") - F.col("first.value")))).alias("mean_change"),
+        F.max(F.when(revised, delay)).alias("max_delay_days"))
+
+
+def reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and metric, how published values were changed later: which fresh numbers can be trusted."""
+    return revisions_of(_readings(spark, data_dir))
+
+
 # DuckDB statements over the tables by name, stating what the jobs above return.
 
 LATEST_READINGS_SQL = """
@@ -260,3 +287,11 @@ SELECT g.date, g.metric, CAST(sum(v.value) AS BIGINT) AS total, count(v.value) A
 FROM grid g ASOF LEFT JOIN v ON g.state = v.state AND g.metric = v.metric AND g.date >= v.date
 GROUP BY g.date, g.metric
 """
+
+READING_REVISIONS_SQL = _metric_union("""
+SELECT state, '{m}' AS metric, count(a) AS n_days, count(*) FILTER (a <> b) AS n_revised,
+       avg(abs(b - a)) FILTER (a <> b) AS mean_change,
+       max(epoch_us(tb) - epoch_us(ta)) FILTER (a <> b) / 86400000000.0 AS max_delay_days
+FROM (SELECT state, date, arg_min({m}, fetched_at) AS a, arg_max({m}, fetched_at) AS b,
+             min(fetched_at) FILTER ({m} IS NOT NULL) AS ta, max(fetched_at) FILTER ({m} IS NOT NULL) AS tb
+      FROM {source} GROUP BY state, date) GROUP BY state""", "state_readings")

@@ -120,6 +120,23 @@ def resolve_links(links: DataFrame, pages: DataFrame) -> DataFrame:
             .select("index_page_id", "link_pos", "link", "book_page_id"))
 
 
+def missing_links(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """Linked URLs without a usable fetch: url, reason, n_fetches, n_authors.
+
+    ``links`` holds corpus (the page that links) and link. The reason is that of the latest fetch:
+    http_error or empty_body, or not_fetched if there is none. URLs are compared exactly.
+    """
+    linked = links.groupBy(F.col("link").alias("url")).agg(F.countDistinct("corpus").alias("n_authors"))
+    last = F.max(F.struct("fetched_at", "page_id", "status"))["status"]
+    fetches = pages.groupBy("url").agg(F.count(F.lit(1)).alias("n_fetches"), last.alias("status"),
+                                       F.bool_or(usable(pages)).alias("stored"))
+    reason = (F.when(F.col("n_fetches").isNull(), "not_fetched").when(F.col("status") != 200, "http_error")
+              .otherwise("empty_body"))
+    return (linked.join(fetches, "url", "left").filter(~F.coalesce("stored", F.lit(False)))
+            .select("url", reason.alias("reason"), F.coalesce("n_fetches", F.lit(0)).cast("long").alias("n_fetches"),
+                    "n_authors"))
+
+
 def _fragment_batches(container: str, tag: str, flat: bool):
     def run(batches):
         import pyarrow as pa

@@ -19,6 +19,8 @@ CASES = {
     "write_csv": (snapshot.write_csv, snapshot.WRITE_CSV_SQL),
     "region_daily_increase": (snapshot.region_daily_increase, snapshot.REGION_DAILY_INCREASE_SQL),
     "daily_totals": (snapshot.daily_totals, snapshot.DAILY_TOTALS_SQL),
+    "reading_revisions": (snapshot.reading_revisions, snapshot.READING_REVISIONS_SQL),
+    "genre_report": (films.genre_report, films.GENRE_REPORT_SQL),
     "clean_ratings": (films.clean_ratings, films.CLEAN_RATINGS_SQL),
     "user_ratings": (films.user_ratings, films.USER_RATINGS_SQL),
     "ratings_for_items": (films.ratings_for_items, films.RATINGS_FOR_ITEMS_SQL),
