@@ -9,6 +9,7 @@ smallest ssd, then the larger overlap, then the smaller name.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,10 @@ from folio.session import cut_lineage
 
 # Items rated by more users than this are split into salted sub-joins when pairing users.
 HOT_ITEM_RATERS = 2000
+# Users are first compared by their ratings of this many most rated items, a multiple of 64.
+MOST_RATED = 256
+# Names of the integers that hold these ratings: 64 items a row, one binary digit of the rating each.
+RATING_BITS = [[f"items{word}_digit{digit}" for digit in range(4)] for word in range(MOST_RATED // 64)]
 
 
 def title_key(title: str | Column) -> Column:
@@ -161,19 +166,82 @@ def user_similarity(ratings: DataFrame, hot_raters: int = HOT_ITEM_RATERS) -> Da
     return named.select("user_name", "other_name", "n_common", "ssd", _score())
 
 
+def _rating_bits(ratings: DataFrame, most: DataFrame) -> DataFrame:
+    """Each user's ratings of the items in ``most`` (item, place) as integers: user_name and ``RATING_BITS``.
+
+    Every 64 items take four of them, one for each binary digit of a rating; unrated is 0.
+    """
+    digits = [F.expr(f"bit_or(if(floor(place / 64) = {word} AND getbit(rating, {digit}) = 1, shiftleft(1L, place % 64), 0L))")
+              .alias(name) for word, names in enumerate(RATING_BITS) for digit, name in enumerate(names)]
+    return ratings.join(F.broadcast(most), "item").groupBy("user_name").agg(*digits)
+
+
+def _differing() -> str:
+    """How many of the most rated items two users rated differently: never more than their ssd."""
+    counts = []
+    for names in RATING_BITS:
+        a, b = ([f"rating_{side}.{name}" for name in names] for side in "ab")
+        unequal = " | ".join(f"({x} ^ {y})" for x, y in zip(a, b))
+        counts.append(f"bit_count(({' | '.join(a)}) & ({' | '.join(b)}) & ({unequal}))")
+    return " + ".join(counts)
+
+
+def near_pairs(ratings: DataFrame, hot_raters: int = HOT_ITEM_RATERS) -> DataFrame:
+    """Exact n_common and ssd of all pairs whose ssd is within the first user's ``bound``, and of some others.
+
+    ``ratings`` has the columns of ``rated_rows`` and ``bound``; users with the bound null are only
+    compared with. A pair that differs in too many of the most rated items is recognised by these
+    wherever the two meet in an item, so it is neither shuffled nor summed.
+    """
+    # Columns that can't be null keep the compiled condition short.
+    known = [f"coalesce({name}, 0L) AS {name}" for name in ("rating", *(name for names in RATING_BITS for name in names))]
+    rows = ratings.selectExpr("user_name", "item", "coalesce(bound, -1L) AS bound", *known)
+    packed = F.struct("rating", "bound", *(name for names in RATING_BITS for name in names))
+    left, right = _salted_sides(rows.select("user_name", "item", packed.alias("rating")), hot_raters)
+    pairs = left.where("rating_a.bound >= 0").join(right, ["item", "salt_a", "salt_b"]).where(
+        f"user_a != user_b AND {_differing()} <= rating_a.bound")
+    diff = F.col("rating_a.rating") - F.col("rating_b.rating")
+    return pairs.groupBy(F.col("user_a").alias("user_name"), F.col("user_b").alias("other")).agg(
+        F.count(F.lit(1)).cast("long").alias("n_common"), F.sum(diff * diff).cast("long").alias("ssd"))
+
+
+def rated_rows(ratings: DataFrame, ids: DataFrame) -> DataFrame:
+    """Ratings with user ids for names, each user's ``RATING_BITS``, and the ``place`` of the most rated items."""
+    keyed = cut_lineage(ratings.join(ids, "user_name").select(F.col("uid").alias("user_name"), "item", "rating"))
+    most = keyed.groupBy("item").agg(F.count(F.lit(1)).alias("n")).orderBy(*by_count("n", "item")).limit(MOST_RATED)
+    most = cut_lineage(with_rank(most, [], by_count("n", "item"), "place").select("item", (F.col("place") - 1).alias("place")))
+    return cut_lineage(keyed.join(_rating_bits(keyed, most), "user_name", "left").join(F.broadcast(most), "item", "left"))
+
+
+def equal_on_most_rated(rows: DataFrame) -> DataFrame:
+    """``rated_rows`` for pairs without any difference: in the most rated items only equal ratings meet."""
+    return rows.withColumn("item", F.concat_ws(" ", F.when(F.col("place").isNotNull(), F.col("rating")).otherwise(0), "item"))
+
+
 def nearest_users(ratings: DataFrame, hot_raters: int = HOT_ITEM_RATERS) -> DataFrame:
-    """``best_match(user_similarity(ratings))``, picking on user ids first.
+    """``best_match(user_similarity(ratings))`` without scoring all pairs.
 
-    Only the other user's name (needed for ties) is joined to every pair; the user's
-    own name is joined to the one winning row per user.
+    A sum of squared differences only grows with further items. Each user therefore first looks for
+    others with no difference at all, and only if there is none for those within a larger bound. The
+    search ends for a user once the best ssd found is within the bound, as all such pairs were scored.
+    Names are joined to the scored pairs alone, for ties.
     """
-    mirrored, ids = _pair_totals(ratings, hot_raters)
-    named = mirrored.join(ids.select(F.col("uid").alias("o"), F.col("user_name").alias("other_name")), "o")
-    pick = F.min(F.struct(F.col("ssd"), (-F.col("n_common")).alias("neg_common"), F.col("other_name")))
-    best = named.groupBy("u").agg(pick.alias("_b")).join(ids.select(F.col("uid").alias("u"), "user_name"), "u")
-    return best.select("user_name", F.col("_b.other_name").alias("other_name"),
-                       (-F.col("_b.neg_common")).cast("long").alias("n_common"),
-                       F.col("_b.ssd").alias("ssd"), _score())
+    ids = broadcast_if_small(user_ids(ratings))
+    rows = rated_rows(ratings, ids)
+    names = ids.select(F.col("uid").alias("other"), F.col("user_name").alias("other_name"))
+    pick = F.min(F.struct("ssd", (-F.col("n_common")).alias("neg_common"), "other_name")).alias("best")
+    waiting, limit, done = ids.select(F.col("uid").alias("user_name"), F.lit(0).cast("long").alias("bound")), 0, []
+    while limit == 0 or not waiting.isEmpty():
+        asked = (rows if limit else equal_on_most_rated(rows)).join(waiting, "user_name", "left")
+        found = near_pairs(asked, hot_raters)
+        found = cut_lineage(waiting.join(found.join(names, "other").groupBy("user_name").agg(pick), "user_name", "left"))
+        settled = F.coalesce(F.col("best.ssd") <= F.col("bound"), F.lit(False)) | (F.col("bound") >= MOST_RATED)
+        done.append(found.where(settled & F.col("best").isNotNull()))
+        limit = max(16, limit * 4)
+        waiting = found.where(~settled).select("user_name", F.least("best.ssd", F.lit(limit)).cast("long").alias("bound"))
+    best = reduce(DataFrame.unionByName, done).withColumnRenamed("user_name", "uid").join(ids, "uid")
+    return best.select("user_name", "best.other_name", (-F.col("best.neg_common")).cast("long").alias("n_common"),
+                       "best.ssd", _score("best.ssd"))
 
 
 def item_cooccurrence(ratings: DataFrame, k: int = 5, hot_user_items: int = HOT_ITEM_RATERS) -> DataFrame:

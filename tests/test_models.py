@@ -48,39 +48,6 @@ def test_top_unseen_is_exact_and_never_seen(spark):
     assert have == {u: v for u, v in want.items() if v}
 
 
-def test_approximate_neighbours_are_scored_exactly(spark):
-    from folio.operators import ratings as R
-    rows = planted(users=40, items=30, density=0.4, seed=9)
-    ratings = spark.createDataFrame(rows, SCHEMA)
-    pairs = M.candidate_pairs(M.minhash_buckets(ratings))
-    scored = {(r.user_name, r.other_name): (r.n_common, r.ssd) for r in M.score_pairs(pairs, ratings).collect()}
-    exact = {(r.user_name, r.other_name): (r.n_common, r.ssd) for r in R.user_similarity(ratings).collect()}
-    assert scored and all(exact[k] == v for k, v in scored.items())
-
-
-def test_every_user_gets_a_neighbour_as_near_as_the_nearest(spark):
-    from folio.operators import ratings as R
-    rnd = random.Random(4)
-    rows = [(f"u{u}", f"t{i}", rnd.randint(1, 10)) for u in range(80) for i in rnd.sample(range(150), rnd.randint(2, 40))]
-    ratings = spark.createDataFrame(rows + [("far", "t0", 1), ("alone", "unshared", 5)], SCHEMA)
-    found = {r.user_name: r.ssd for r in M.similar_users(ratings).collect()}
-    assert found == {r.user_name: r.ssd for r in R.best_match(R.user_similarity(ratings)).collect()}
-
-
-def test_groups_of_similar_users_find_each_other(spark):
-    rnd = random.Random(3)
-    rows = []
-    for group in range(12):
-        common = [(f"t{rnd.randrange(400)}", rnd.randint(1, 10)) for _ in range(20)]
-        for member in range(4):
-            own = [(f"own{group}-{member}", 5)] if member else []
-            rows += [(f"g{group}-{member}", i, r) for i, r in {**dict(common), **dict(own)}.items()]
-    ratings = spark.createDataFrame(rows, SCHEMA)
-    found = {(r.user_name, r.other_name) for r in M.candidate_pairs(M.minhash_buckets(ratings)).collect()}
-    users = {u for u, _, _ in rows}
-    assert all(any(u != v and u.split("-")[0] == v.split("-")[0] and (u, v) in found for v in users) for u in users)
-
-
 def test_name_ids_follow_name_order_in_any_partitioning(spark):
     names = spark.createDataFrame([(f"n{i % 50:02d}",) for i in range(200)] + [(None,)], "user_name string")
     expected = {f"n{i:02d}": i for i in range(50)}

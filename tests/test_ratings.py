@@ -153,3 +153,37 @@ def test_item_cooccurrence_counts_common_users(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     for hot in (3, 2000):
         assert {tuple(r) for r in ops.item_cooccurrence(df, hot_user_items=hot).collect()} == expected
+
+
+def nearest_by_hand(rows):
+    """user -> (other, n_common, ssd), by comparing every user with every other."""
+    sim, best, _ = brute(rows)
+    return {user: (other, *sim[user, other][:2]) for user, other in best.items()}
+
+
+def found_by_search(spark, rows, **options):
+    found = ops.nearest_users(spark.createDataFrame(rows, SCHEMA), **options)
+    return {r.user_name: (r.other_name, r.n_common, r.ssd) for r in found.collect()}
+
+
+def test_pruned_search_finds_the_nearest_user(spark):
+    rnd = random.Random(4)
+    rows = [(f"u{u}", f"t{i}", rnd.randint(1, 10)) for u in range(80) for i in rnd.sample(range(400), rnd.randint(2, 60))]
+    rows += [("far", "t0", 1), ("alone", "unshared", 5), ("blank", "", 3), ("empty", "", 4)]
+    # The only users of these items differ in all of them, by more than the first bounds allow.
+    rows += [("high", f"own{i}", 10) for i in range(100)] + [("low", f"own{i}", 1) for i in range(100)]
+    assert found_by_search(spark, rows) == nearest_by_hand(rows)
+    assert found_by_search(spark, rows, hot_raters=5) == nearest_by_hand(rows)
+
+
+def test_pruned_search_without_users(spark):
+    assert found_by_search(spark, []) == {}
+
+
+def test_pruned_search_scores_few_pairs(spark):
+    rnd = random.Random(8)
+    rows = [(f"u{u}", f"t{i}", rnd.randint(1, 10)) for u in range(150) for i in rnd.sample(range(300), rnd.randint(5, 80))]
+    ratings = spark.createDataFrame(rows, SCHEMA)
+    rated = ops.rated_rows(ratings, ops.user_ids(ratings)).withColumn("bound", F.lit(0).cast("long"))
+    scored = ops.near_pairs(ops.equal_on_most_rated(rated)).count()
+    assert 0 < scored < ops.user_similarity(ratings).count() / 5
