@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import ratings as R
-from folio.plans.models import index_names
+from folio.operators.ranking import index_names
 from folio.session import cut_lineage, read_table
 
 CUT = "2022-01-01 00:00:00+00:00"
