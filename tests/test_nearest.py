@@ -33,3 +33,11 @@ def test_several_nearest_users_over_blocks(spark):
     ratings = spark.createDataFrame(rows, SCHEMA)
     for block_users in (7, 1000):
         assert {tuple(r) for r in nearest(ratings, 3, block_users=block_users).collect()} == by_hand(rows, 3)
+
+
+def test_cooccurrence_with_a_user_who_rated_everything(spark):
+    rows = some_ratings(3) + [("everything", f"t{i}", 1 + i % 10) for i in range(30)]
+    swapped = [(item, user, 1) for user, item, _ in rows]
+    ratings = spark.createDataFrame(rows, SCHEMA)
+    found = {tuple(r) for r in ops.item_cooccurrence(ratings, hot_user_items=8).collect()}
+    assert found == {(item, rank, other, n) for item, rank, other, n, _ in by_hand(swapped, 5)}
