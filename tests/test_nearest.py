@@ -35,6 +35,15 @@ def test_several_nearest_users_over_blocks(spark):
         assert {tuple(r) for r in nearest(ratings, 3, block_users=block_users).collect()} == by_hand(rows, 3)
 
 
+def test_nearest_users_of_some(spark):
+    rows = some_ratings(2)
+    ratings = spark.createDataFrame(rows, SCHEMA)
+    asked = spark.createDataFrame([("u03",), ("u03",), ("u11",), ("unknown",), (None,)], "user_name string")
+    found = ops.nearest_users(ratings, hot_raters=9, targets=asked).collect()
+    assert sorted((r.user_name, r.other_name) for r in found) == sorted(
+        (user, other) for user, _, other, _, _ in by_hand(rows, 1) if user in ("u03", "u11"))
+
+
 def test_cooccurrence_with_a_user_who_rated_everything(spark):
     rows = some_ratings(3) + [("everything", f"t{i}", 1 + i % 10) for i in range(30)]
     swapped = [(item, user, 1) for user, item, _ in rows]
