@@ -127,3 +127,17 @@ def test_keyed_table_keeps_empty_versions(spark, tmp_path):
     assert table.upsert(rows.limit(0)).count() == 0
     assert table.upsert(rows).count() == 1
     assert table.commit(rows.limit(0), 3).count() == 0 and table.read().count() == 0
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    import pyarrow as pa
+
+    from folio.sources import pages as P
+
+    # The pages are made up for the test.
+    html = ["<div><span>a</span>" + "x" * P.PARSED_BYTES + "</div>", None, "<div><span>b</span></div>", "<div><span>c</span></div>"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(3)), pa.array([html[0], html[2], html[3]])], names=["page_id", "html"])
+    found = list(P._fragment_batches("div", "span", False)(iter([batch])))
+    assert [b.to_pydict() for b in found] == [{"page_id": [0], "fragments": [["a"]]}, {"page_id": [1, 2], "fragments": [["b"], ["c"]]}]
+    nulls = pa.RecordBatch.from_arrays([pa.array(range(2)), pa.array([html[1], html[0]])], names=["page_id", "html"])
+    assert [b.num_rows for b in P._few_pages(iter([nulls]))] == [1, 1]
