@@ -187,3 +187,13 @@ def test_pruned_search_scores_few_pairs(spark):
     rated = ops.rated_rows(ratings, ops.user_ids(ratings)).withColumn("bound", F.lit(0).cast("long"))
     scored = ops.near_pairs(ops.equal_on_most_rated(rated)).count()
     assert 0 < scored < ops.user_similarity(ratings).count() / 5
+
+
+def test_user_activity_deals_rows_before_it_counts(spark):
+    rows = [("a", 1, "T ", 5), ("a", 1, "T ", 5), ("a", 2, "t", 11), ("a", None, "t", 3), ("b", 3, None, 4), (None, 4, "t", 1), (None, 4, "t", 1)]
+    events = spark.createDataFrame(rows, "user_name string, rating_id long, title string, rating int") \
+        .withColumn("rated_at", F.timestamp_seconds(F.coalesce("rating_id", F.lit(9))))
+    profile = ops.user_activity(events)
+    found = {r.user_name: (r.n_rows, r.n_events, r.n_valid, r.n_items, r.last_rated_at.timestamp()) for r in profile.collect()}
+    assert found == {"a": (4, 2, 1, 1, 9), "b": (1, 1, 0, 0, 3), None: (2, 1, 1, 1, 4)}
+    assert "REPARTITION_BY_NUM" in profile._jdf.queryExecution().toString()
