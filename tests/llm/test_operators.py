@@ -55,6 +55,16 @@ def brute_components(rows, percent=80):
     return {i: (len(sets[i]), label[i]) for i in sets}
 
 
+def test_regions_with_several_classes_are_found_in_one_shuffle(spark):
+    rows = [(1, 7)] + [(2, 8), (2, 8)] + [(3, 9), (3, 7), (3, 9)] + [(4, c) for c in range(20)]
+    found = jaccard._shared(spark.createDataFrame(rows, "region long, class long"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    members = {(r["region"], r["class"]): sorted(r["pivots"]) for r in found.collect()}
+    assert found.count() == len(members) == 22
+    assert members[3, 7] == members[3, 9] == [7, 9]
+    assert all(members[4, c] == list(range(jaccard.PIVOTS)) for c in range(20))
+
+
 def test_near_copies_match_brute_force(spark):
     rnd = random.Random(5)
     rows = odd_texts()
