@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from folio.llm import (decontaminate, jaccard, language, mixing, neighbours, quality, rans, regions, secrets, tokens,
                        toxicity, warc)
+from folio.llm.common import row_key
 from folio.llm.components import components
 
 DOCS = "doc_id long, text string, lang string, source string, label string, row int"
@@ -82,6 +83,14 @@ def test_near_copies_match_brute_force(spark):
     assert jaccard.similarity_classes(table(spark, rows).limit(0)).count() == 0
 
 
+def test_few_dropped_documents_move_no_text(spark):
+    docs = table(spark, [(i, prose(i)) for i in range(6)])
+    keys = docs.where("doc_id < 2").select(row_key().alias("key"))
+    kept = corpus_pipeline._without(docs, keys)
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["row"]["doc_id"] for r in kept.collect()) == [2, 3, 4, 5]
+
+
 def test_divided_regions_lose_no_link(spark, monkeypatch):
     """Every region gets a pivot and is divided until hardly a pair is left."""
     monkeypatch.setattr(jaccard, "PIVOTS", 2)
