@@ -179,8 +179,9 @@ def close_fingerprints(prints: DataFrame) -> DataFrame:
     some = not hot.isEmpty()
     few = stored.join(hot, "key", "left_anti") if some else stored
     near = F.bit_count(F.col("pivot").bitwiseXOR(F.col("class"))) <= MOST_ERRORS
-    # Either of two close fingerprints finds the other, so one direction is enough.
-    links = (few.withColumnRenamed("fingerprint", "pivot").join(looking.withColumnRenamed("fingerprint", "class"), "key")
+    # Either of two close fingerprints finds the other, so one direction is enough. Spark sizes both sides as the
+    # fingerprints themselves, though these have over fifty keys each: without the hint it may broadcast them.
+    links = (few.withColumnRenamed("fingerprint", "pivot").hint("merge").join(looking.withColumnRenamed("fingerprint", "class"), "key")
              .where((F.col("pivot") < F.col("class")) & near).select("pivot", "class"))
     if some:
         members = stored.unionByName(looking).join(hot, "key", "left_semi").distinct()

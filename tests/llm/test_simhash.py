@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from folio.llm import golay, simhash
 
@@ -95,3 +96,10 @@ def test_all_errors_of_three_bits_are_found(spark, monkeypatch, hot):
     for (i, _), p in zip(rows, signed):
         found.setdefault(label.get(p, p), set()).add(groups[i])
     assert all(len(g) == 1 for g in found.values()) and len(found) == len(set(groups.values()))
+
+
+def test_lookups_are_never_sent_whole_to_every_task(spark, tmp_path):
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(f"{tmp_path}/prints")
+    links = simhash.close_fingerprints(spark.read.parquet(f"{tmp_path}/prints"))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
