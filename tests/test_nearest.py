@@ -3,7 +3,7 @@
 import random
 
 from folio.operators import ratings as ops
-from folio.operators.nearest import nearest
+from folio.operators.nearest import TASKS, _division, nearest
 
 SCHEMA = "user_name string, item string, rating int"
 
@@ -50,3 +50,9 @@ def test_cooccurrence_with_a_user_who_rated_everything(spark):
     ratings = spark.createDataFrame(rows, SCHEMA)
     found = {tuple(r) for r in ops.item_cooccurrence(ratings, hot_user_items=8).collect()}
     assert found == {(item, rank, other, n) for item, rank, other, n, _ in by_hand(swapped, 5)}
+
+
+def test_lists_are_copied_seldom():
+    for n_users, n_ratings in ((28_000, 2_500_000), (280_000, 25_000_000)):
+        blocks, parts = _division(n_users, n_ratings, 100_000)
+        assert blocks * parts >= TASKS and blocks + parts <= 12
