@@ -197,3 +197,13 @@ def test_user_activity_deals_rows_before_it_counts(spark):
     found = {r.user_name: (r.n_rows, r.n_events, r.n_valid, r.n_items, r.last_rated_at.timestamp()) for r in profile.collect()}
     assert found == {"a": (4, 2, 1, 1, 9), "b": (1, 1, 0, 0, 3), None: (2, 1, 1, 1, 4)}
     assert "REPARTITION_BY_NUM" in profile._jdf.queryExecution().toString()
+
+
+def test_recommendations_shuffle_numbers_instead_of_names(spark):
+    df = spark.createDataFrame([("a", "x", 1), ("b", "x", 1), ("b", "y", 2), ("b", None, 3)], SCHEMA)
+    best = spark.createDataFrame([("a", "b"), ("new", "b")], "user_name string, other_name string")
+    unseen = ops.unseen_items(best, df)
+    assert sorted(map(tuple, unseen.collect()), key=str) == [
+        ("a", "b", "y", 2), ("a", "b", None, 3), ("new", "b", "x", 1), ("new", "b", "y", 2), ("new", "b", None, 3)]
+    plan = ops.recommend(best, df)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(uid" in plan and "hashpartitioning(user_name" not in plan and "hashpartitioning(other_name" not in plan
