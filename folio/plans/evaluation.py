@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import ratings as R
+from folio.operators.common import broadcast_if_small
 from folio.operators.ranking import index_names
-from folio.session import cut_lineage, read_table
+from folio.session import cut_lineage, read_table, store
 
 CUT = "2022-01-01 00:00:00+00:00"
 # Ratings at the mean that each title and user is given in advance, so that a few don't count for much.
@@ -28,8 +29,8 @@ def split_by_time(events: DataFrame, cut: str = CUT) -> tuple[DataFrame, DataFra
     """Clean ratings from events before ``cut``, and those from later events on pairs without one."""
     early = F.coalesce(F.col("rated_at") < F.to_timestamp(F.lit(cut)), F.lit(False))
     train, test = (R.clean_ratings(events.where(part)).select("user_name", "item", "rating") for part in (early, ~early))
-    train = cut_lineage(train)
-    return train, cut_lineage(test.join(train, ["user_name", "item"], "left_anti"))
+    train = store(train, "early-ratings")
+    return train, store(test.join(train, ["user_name", "item"], "left_anti"), "late-ratings")
 
 
 def _usual(rows: DataFrame, key: str, name: str) -> DataFrame:
@@ -46,13 +47,14 @@ def learned_ratings(train: DataFrame, pairs: DataFrame) -> DataFrame:
     if mean is None:
         return pairs.select("user_name", "item", F.lit(None).cast("double").alias("learned_rating"))
     rows = train.withColumn("rest", F.col("rating") - mean)
-    items = cut_lineage(_usual(rows, "item", "of_item"))
+    # Tables of one row a title or user are sent to the ratings while they are small, so the ratings stay where they are.
+    items = broadcast_if_small(cut_lineage(_usual(rows, "item", "of_item")))
     rows = rows.join(items, "item").withColumn("rest", F.col("rest") - F.col("of_item"))
-    users = cut_lineage(_usual(rows, "user_name", "of_user"))
+    users = broadcast_if_small(cut_lineage(_usual(rows, "user_name", "of_user")))
     rows = rows.join(users, "user_name").withColumn("rest", F.col("rest") - F.col("of_user"))
-    uids, iids = index_names(train, "user_name", "uid"), index_names(train, "item", "iid")
+    uids, iids = (broadcast_if_small(index_names(train, name, number)) for name, number in (("user_name", "uid"), ("item", "iid")))
     model = ALS(userCol="uid", itemCol="iid", ratingCol="rest", coldStartStrategy="nan", **FACTORS).fit(
-        cut_lineage(rows.join(uids, "user_name").join(iids, "item").select("uid", "iid", F.col("rest").cast("float"))))
+        store(rows.join(uids, "user_name").join(iids, "item").select("uid", "iid", F.col("rest").cast("float")), "rests"))
     known = (pairs.select("user_name", "item").join(items, "item", "left").join(users, "user_name", "left")
              .join(uids, "user_name", "left").join(iids, "item", "left").fillna(-1, ["uid", "iid"]))
     more = F.coalesce(F.nanvl("prediction", F.lit(0.0)), F.lit(0.0)).cast("double")
@@ -82,7 +84,7 @@ def prediction_errors(compared: DataFrame) -> DataFrame:
 
 def recommender_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the panel's ratings since 2022, made from those before; logs each predictor's error."""
-    compared = cut_lineage(compare_predictors(read_table(spark, data_dir, "panel_ratings")))
+    compared = store(compare_predictors(read_table(spark, data_dir, "panel_ratings")), "compared-predictors")
     for row in prediction_errors(compared).collect():
         logging.getLogger(__name__).info("%s: RMSE %s, %s of the test ratings", row["predictor"], row["rmse"], row["covered"])
     return compared
