@@ -45,3 +45,9 @@ def test_daily_totals_carry_values_over_gaps(spark):
     got = {(r.metric, r.date): (r.total, r.n_regions, r.n_carried) for r in totals_by_day(latest).collect()}
     assert [got["positive", d] for d in (1, 2, 3, 4)] == [(10, 1, 0), (15, 2, 1), (17, 2, 1), (15, 2, 1)]
     assert [got["negative", d] for d in (1, 2, 3, 4)] == [(None, 0, 0)] * 4 and len(got) == 16
+
+
+def test_split_ratings_are_kept_in_files_by_column(spark):
+    at = dt.datetime(2021, 5, 1, tzinfo=dt.timezone.utc)
+    train, test = E.split_by_time(spark.createDataFrame([(1, "u", "T", 5, at)], EVENTS))
+    assert train.inputFiles() and test.inputFiles()
