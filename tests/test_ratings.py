@@ -207,3 +207,12 @@ def test_recommendations_shuffle_numbers_instead_of_names(spark):
         ("a", "b", "y", 2), ("a", "b", None, 3), ("new", "b", "x", 1), ("new", "b", "y", 2), ("new", "b", None, 3)]
     plan = ops.recommend(best, df)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(uid" in plan and "hashpartitioning(user_name" not in plan and "hashpartitioning(other_name" not in plan
+
+
+def test_current_ratings_shuffle_numbers_instead_of_names(spark):
+    rows = [("a", 1, " T", 5), ("a", 2, "t", 7), ("a", 3, "t", 11), ("b", 4, None, 4), (None, 5, "t", 1), (None, 6, "T", 2), ("b", 7, "", 3)]
+    events = spark.createDataFrame(rows, "user_name string, rating_id long, title string, rating int")
+    current = ops.current_ratings(events)
+    assert sorted(map(tuple, current.collect()), key=str) == [("a", "t", 7), ("b", "", 3), (None, "t", 2)]
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(user_name_id" in plan and "hashpartitioning(user_name#" not in plan
