@@ -56,3 +56,11 @@ def test_lists_are_copied_seldom():
     for n_users, n_ratings in ((28_000, 2_500_000), (280_000, 25_000_000)):
         blocks, parts = _division(n_users, n_ratings, 100_000)
         assert blocks * parts >= TASKS and blocks + parts <= 12
+
+
+def test_pairs_of_users_are_never_shuffled(spark):
+    ratings = spark.createDataFrame(some_ratings(4), SCHEMA)
+    for pairs in (ops.user_similarity(ratings),):
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        above = plan[:plan.index("FlatMapGroupsInArrow")]
+        assert "hashpartitioning" not in above and "SortMergeJoin" not in above
