@@ -60,7 +60,7 @@ def test_lists_are_copied_seldom():
 
 def test_pairs_of_users_are_never_shuffled(spark):
     ratings = spark.createDataFrame(some_ratings(4), SCHEMA)
-    for pairs in (ops.user_similarity(ratings),):
+    for pairs in (ops.user_similarity(ratings), ops.co_ratings(ratings)):
         plan = pairs._jdf.queryExecution().executedPlan().toString()
         above = plan[:plan.index("FlatMapGroupsInArrow")]
         assert "hashpartitioning" not in above and "SortMergeJoin" not in above
