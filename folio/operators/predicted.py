@@ -21,14 +21,22 @@ FIRST_ITEMS, MOST_ITEMS = 1 << 14, 1 << 18
 PART_USERS, TASKS, TASK_PAIRS = 50_000, 32, 10_000_000
 # Users and items whose scores are in memory at once.
 USERS_AT_ONCE, ITEMS_AT_ONCE = 512, 4096
-# Scores are rounded to single precision, so bounds are widened by more than that.
-SLACK = 1e-6
+# Scores are added up in single precision, so bounds are widened by more than its errors.
+SLACK = 1e-5
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return vectors.combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
+def _scores(users: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Row by row the dot products in single precision, added up in order as ``ALSModel`` does."""
+    total = np.zeros(len(users), np.float32)
+    for user, item in zip(users.T.astype(np.float32), items.T.astype(np.float32)):
+        total += user * item
+    return total
+
+
 def _best_of(users: pa.Table, iids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` best unseen items of each user, as users' places, items and scores; none below the user's ``least``."""
     norms, wanted = np.linalg.norm(vectors, axis=1), _matrix(users["features"])
@@ -42,12 +50,12 @@ def _best_of(users: pa.Table, iids: np.ndarray, vectors: np.ndarray, k: int) ->
         going = np.flatnonzero(lengths * norms[first] * (1 + SLACK) >= least)
         if not len(going):
             break
-        scores = wanted[going] @ vectors[first:first + width].T
-        row, column = np.nonzero(scores >= (least - np.abs(least) * SLACK)[going, None])
+        near = wanted[going] @ vectors[first:first + width].T
+        row, column = np.nonzero(near >= (least - lengths * norms[first] * SLACK)[going, None])
         found = (going[row] << 32) + iids[first + column]
         new = seen[np.minimum(np.searchsorted(seen, found), len(seen) - 1)] != found
         who, item = np.concatenate((who, found[new] >> 32)), np.concatenate((item, found[new] & 0xFFFFFFFF))
-        score = np.concatenate((score, scores[row[new], column[new]].astype(np.float32)))
+        score = np.concatenate((score, _scores(wanted[going[row[new]]], vectors[first + column[new]])))
         order = np.lexsort((item, -score, who))
         who, item, score = who[order], item[order], score[order]
         rank = np.arange(len(who)) - np.searchsorted(who, who)

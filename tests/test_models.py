@@ -38,6 +38,8 @@ def test_top_unseen_is_exact_and_never_seen(spark):
     model = M.fit_factors(indexed)
     got = M.top_unseen(model, indexed, k=5, start=2)
     seen = {(r.uid, r.iid) for r in indexed.collect()}
+    scores = {(r.uid, p.iid): p.rating for r in model.recommendForAllUsers(30).collect() for p in r.recommendations}
+    assert all(r.score == scores[r.uid, r.iid] for r in got.collect())
     # brute force: score every unseen item of every user
     uf = {r.id: r.features for r in model.userFactors.collect()}
     itf = {r.id: r.features for r in model.itemFactors.collect()}
